@@ -1,0 +1,3 @@
+-- Trimmed name of the lowest account_id per golden customer.
+SELECT customer_id, trim(arg_min(account_name, account_id)) AS account_name
+FROM accounts WHERE customer_id IS NOT NULL GROUP BY customer_id
