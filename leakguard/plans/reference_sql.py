@@ -12,7 +12,7 @@ import re
 from functools import lru_cache
 from pathlib import Path
 
-_ROOT = Path(__file__).parent
+_ROOT = Path(__file__).resolve().parent.parent
 _DEPENDS = re.compile(r"^--\s*depends:\s*(.+)$", re.MULTILINE)
 
 
