@@ -64,10 +64,9 @@ def _norm(v):
 
 
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+    # Read column by column as Python objects so nullable BIGINTs keep full precision.
+    cols = [pdf[c].astype(object).tolist() for c in pdf.columns]
+    return [tuple(_norm(v) for v in rec) for rec in zip(*cols)] if cols else []
 
 
 def _sort_key(row: tuple):
@@ -97,7 +96,7 @@ def assert_matches_reference(df, source_dir: str, name: str, ordered: bool = Fal
     assert [c for c, _ in got_types] == [c for c, _ in types], (got_types, types)
     for (c, g), (_, e) in zip(got_types, types):
         assert g == e or (g == "timestamp" and e == "timestamp_ntz"), f"{name}.{c}: spark {g} vs reference {e}"
-    got_rows = _rows(df.toPandas())
+    got_rows = [tuple(_norm(v) for v in r) for r in df.collect()]
     exp_rows = _rows(expected)
     assert len(got_rows) == len(exp_rows), f"{name}: {len(got_rows)} rows vs reference {len(exp_rows)}"
     if not ordered:
