@@ -23,6 +23,13 @@ JOB_OPTIONS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Python-side settings read when the session starts: skip capturing a Python
+# stack trace on every DataFrame call (it dominates plan-building time for
+# jobs with many columns and joins).
+PYTHON_SIDE_OPTIONS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in JOB_OPTIONS.items():
@@ -39,7 +46,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", os.environ.get("LEAKGUARD_DRIVER_MEMORY", "8g"))
     )
-    for key, value in JOB_OPTIONS.items():
+    for key, value in {**JOB_OPTIONS, **PYTHON_SIDE_OPTIONS}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

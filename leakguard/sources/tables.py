@@ -103,6 +103,25 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+_READERS: dict[tuple[int, str, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """Read one source table with its declared schema.
+
+    The reader (and its file listing) is built once per session, folder and
+    table; every job that reads the table shares it.
+    """
+    key = (id(spark), source_dir.rstrip("/"), name)
+    df = _READERS.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+        _READERS[key] = df
+    return df
+
+
+def forget_tables(source_dir: str | None = None) -> None:
+    """Drop cached readers (all, or those of one folder) after its files change."""
+    for key in list(_READERS):
+        if source_dir is None or key[1] == source_dir.rstrip("/"):
+            del _READERS[key]
