@@ -64,8 +64,8 @@ def _first_after(moves: DataFrame, per_case: DataFrame, threshold: str, target:
     )
 
 
-def fold_case_events(events: DataFrame) -> DataFrame:
-    """Current state of every case from its (possibly repeated, out-of-order) events."""
+def _fold_state(events: DataFrame) -> DataFrame:
+    """Per-case thresholds and acceptance flags of the status chain."""
     ev = distinct_events(events)
     et = F.col("event_type")
     assigned = (et == "ASSIGNED") & F.col("assignee").isNotNull()
@@ -108,6 +108,17 @@ def fold_case_events(events: DataFrame) -> DataFrame:
         .withColumn("rec_ok", before_wo("t_rec"))
         .withColumn("done_ok", F.col("t_done").isNotNull() & ~F.col("wo_ok"))
     )
+    return s4
+
+
+def _k(c: str) -> F.Column:
+    return F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}.ts").alias("ts"), F.col(f"{c}.id").alias("id")))
+
+
+def fold_case_events(events: DataFrame) -> DataFrame:
+    """Current state of every case from its (possibly repeated, out-of-order) events."""
+    s4 = _fold_state(events)
+    k = _k
     status = (
         F.when(F.col("wo_ok"), "WrittenOff")
         .when(F.col("done_ok"), "Recovered")
@@ -151,3 +162,38 @@ def fold_case_events(events: DataFrame) -> DataFrame:
 def case_lifecycle_fold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current state of every case from the case-event table (batch form of the streaming fold)."""
     return fold_case_events(read_table(spark, source_dir, "case_events"))
+
+
+def case_event_outcomes(events: DataFrame) -> DataFrame:
+    """Every distinct event with whether the fold accepted it and, if not, why."""
+    ev = distinct_events(events)
+    state = _fold_state(events).select(
+        "case_key", "t_new", "wo_ok", "inv_ok", "rec_ok", "done_ok",
+        _k("t_inv").alias("k_inv"), _k("t_rec").alias("k_rec"), _k("t_done").alias("k_done"), _k("t_wo").alias("k_wo"),
+    )
+    j = ev.withColumn("k", _key()).join(state, "case_key", "left")
+    et = F.col("event_type")
+    move_ok = (
+        (F.col("inv_ok") & (F.col("k") == F.col("k_inv")))
+        | (F.col("rec_ok") & (F.col("k") == F.col("k_rec")))
+        | (F.col("done_ok") & (F.col("k") == F.col("k_done")))
+        | (F.col("wo_ok") & (F.col("k") == F.col("k_wo")))
+    )
+    accepted = (
+        F.when(et == "OPENED", F.col("k") == F.col("t_new"))
+        .when(et == "STATUS_CHANGED", F.coalesce(move_ok, F.lit(False)))
+        .when(et == "ASSIGNED", F.col("assignee").isNotNull())
+        .when(et == "NOTE_ADDED", F.lit(True))
+        .otherwise(F.lit(False))
+    )
+    reason = (
+        F.when(et == "OPENED", "case already opened")
+        .when((et == "STATUS_CHANGED") & (F.col("to_status") == "WrittenOff")
+              & (F.col("reason").isNull() | (F.col("reason") == "")), "write-off without reason")
+        .when(et == "STATUS_CHANGED", "move not allowed from the current status")
+        .when(et == "ASSIGNED", "assignment without assignee")
+        .otherwise("unknown event type")
+    )
+    return j.select(
+        *ev.columns, F.coalesce(accepted, F.lit(False)).alias("accepted")
+    ).withColumn("reject_reason", F.when(~F.col("accepted"), reason))
