@@ -10,6 +10,14 @@ Every public query is a function ``name(spark, source_dir, **params)`` that
 returns a lazy DataFrame; nothing is collected to the Spark driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 DEFAULT_AS_OF = "2026-01-15"
 
+# Ship this package's functions (pandas UDFs, grouped-map functions) by value,
+# so Python workers need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["DEFAULT_AS_OF"]

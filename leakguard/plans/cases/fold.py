@@ -117,7 +117,10 @@ def _k(c: str) -> F.Column:
 
 def fold_case_events(events: DataFrame) -> DataFrame:
     """Current state of every case from its (possibly repeated, out-of-order) events."""
-    s4 = _fold_state(events)
+    return fold_from_state(_fold_state(events))
+
+
+def fold_from_state(s4: DataFrame) -> DataFrame:
     k = _k
     status = (
         F.when(F.col("wo_ok"), "WrittenOff")
@@ -164,10 +167,10 @@ def case_lifecycle_fold(spark: SparkSession, source_dir: str) -> DataFrame:
     return fold_case_events(read_table(spark, source_dir, "case_events"))
 
 
-def case_event_outcomes(events: DataFrame) -> DataFrame:
+def case_event_outcomes(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Every distinct event with whether the fold accepted it and, if not, why."""
     ev = distinct_events(events)
-    state = _fold_state(events).select(
+    state = (state if state is not None else _fold_state(events)).select(
         "case_key", "t_new", "wo_ok", "inv_ok", "rec_ok", "done_ok",
         _k("t_inv").alias("k_inv"), _k("t_rec").alias("k_rec"), _k("t_done").alias("k_done"), _k("t_wo").alias("k_wo"),
     )
@@ -197,3 +200,11 @@ def case_event_outcomes(events: DataFrame) -> DataFrame:
     return j.select(
         *ev.columns, F.coalesce(accepted, F.lit(False)).alias("accepted")
     ).withColumn("reject_reason", F.when(~F.col("accepted"), reason))
+
+
+def fold_and_outcomes(events: DataFrame, materialize=None) -> tuple[DataFrame, DataFrame]:
+    """Case state and per-event outcomes from one evaluation of the fold chain."""
+    state = _fold_state(events)
+    if materialize is not None:
+        state = materialize(state)
+    return fold_from_state(state), case_event_outcomes(events, state)
