@@ -19,3 +19,18 @@ QUERIES = {
 def test_document_job_matches_reference(spark, name, folder):
     src = data_dir(folder)
     assert_matches_reference(QUERIES[name](spark, src), src, name)
+
+
+def test_compliance_scan_covers_every_contract(spark):
+    from pyspark.sql import functions as F
+
+    from leakguard.plans.documents.compliance import contract_compliance_scan
+
+    src = data_dir("odd")
+    scan = contract_compliance_scan(spark, src)
+    contracts = spark.read.parquet(f"{src}/contracts.parquet")
+    assert scan.count() == contracts.count()
+    only = contract_compliance_scan(spark, src, mismatch_only=True)
+    assert only.count() == scan.where(F.col("compliance_status") == "NON_COMPLIANT").count()
+    statuses = {r[0] for r in scan.select("compliance_status").distinct().collect()}
+    assert statuses <= {"COMPLIANT", "NON_COMPLIANT", "NO_DOCUMENT"}
