@@ -77,3 +77,8 @@ def month_period(month: Column | str) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` or NULL when the denominator is NULL or zero (never raises under ANSI)."""
     return F.when(den != 0, num / den)
+
+
+def surrogate_key(*cols: Column | str, seed: int = 42) -> Column:
+    """Deterministic non-negative 63-bit key from business-key columns and a seed."""
+    return F.pmod(F.xxhash64(F.lit(seed), *[col_or_name(c) for c in cols]), F.lit((1 << 63) - 1))

@@ -68,3 +68,55 @@ def revenue_recognition_check(spark: SparkSession, source_dir: str) -> DataFrame
         F.lit("rule_based").alias("detection_method"),
     )
     return enforce(out, "revenue_recognition_check", REVREC_EXPECTATIONS)
+
+
+def schedule_coverage_check(spark: SparkSession, source_dir: str, as_of: str = "2026-01-15") -> DataFrame:
+    """Revenue-schedule rows each invoice should have versus those it has.
+
+    A complete INV invoice is expected to carry one schedule row in its own
+    month, plus a 12-month ratable schedule when it bills annual (prepaid)
+    contract lines.  Per invoice with an expected or an actual schedule:
+    expected and actual rows, missing and unexpected rows (compared per
+    period), deferred rows whose recognition date has passed, and a status.
+    """
+    from leakguard.functions.columns import as_of_date, month_period
+    from leakguard.operators.schedule import ratable_schedule
+
+    invoices = read_table(spark, source_dir, "invoices")
+    lines = read_table(spark, source_dir, "invoice_lines").where(
+        (F.col("line_type") == "LINE") & F.col("contract_line_id").isNotNull()).select("trx_id", "contract_line_id")
+    annual = (
+        lines.join(read_table(spark, source_dir, "contract_lines")
+                   .where(F.col("billing_frequency") == "Annual").select(F.col("line_id").alias("contract_line_id")),
+                   "contract_line_id", "left_semi")
+        .select("trx_id").distinct()
+        .withColumn("has_annual", F.lit(True))
+    )
+    eligible = invoices.where((F.col("trx_type") == "INV") & (F.col("complete_flag") == "Y")).select(
+        "trx_id", "trx_date").join(annual, "trx_id", "left")
+    own = eligible.select("trx_id", month_period("trx_date").alias("period_name"))
+    ratable = ratable_schedule(eligible.where(F.col("has_annual")).withColumn("one", F.lit(1.0)), "trx_date", "one", as_of)
+    expected = own.unionByName(ratable.select("trx_id", "period_name")).groupBy("trx_id", "period_name").agg(
+        F.count(F.lit(1)).alias("exp"))
+    actual = read_table(spark, source_dir, "revenue_schedule").groupBy("trx_id", "period_name").agg(
+        F.count(F.lit(1)).alias("act"),
+        F.count_if((F.col("rec_status") == "DEFERRED") & (F.col("recognition_date") <= as_of_date(as_of))).alias("stale"),
+    )
+    j = expected.join(actual, ["trx_id", "period_name"], "full_outer")
+    per = j.groupBy("trx_id").agg(
+        F.sum(F.coalesce("exp", F.lit(0))).cast("bigint").alias("expected_rows"),
+        F.sum(F.coalesce("act", F.lit(0))).cast("bigint").alias("schedule_rows"),
+        F.sum(F.greatest(F.coalesce("exp", F.lit(0)) - F.coalesce("act", F.lit(0)), F.lit(0))).cast("bigint").alias("missing_rows"),
+        F.sum(F.greatest(F.coalesce("act", F.lit(0)) - F.coalesce("exp", F.lit(0)), F.lit(0))).cast("bigint").alias("unexpected_rows"),
+        F.sum(F.coalesce("stale", F.lit(0))).cast("bigint").alias("overdue_deferrals"),
+    )
+    status = (
+        F.when(F.col("expected_rows") == 0, "UNEXPECTED_SCHEDULE")
+        .when((F.col("missing_rows") > 0) | (F.col("unexpected_rows") > 0), "INCOMPLETE")
+        .when(F.col("overdue_deferrals") > 0, "STALE_DEFERRAL")
+        .otherwise("COMPLETE")
+    )
+    return per.join(invoices.select("trx_id", "trx_number", "customer_id", "trx_type", "complete_flag"), "trx_id", "left").select(
+        "trx_id", "trx_number", "customer_id", "trx_type", "complete_flag", "expected_rows", "schedule_rows",
+        "missing_rows", "unexpected_rows", "overdue_deferrals", status.alias("schedule_status"),
+    )
