@@ -44,6 +44,18 @@ CHECK_TABLES = [
     "fx_rate_validation", "ar_aging_analysis", "revenue_recognition_check", "doc_contract_check", "doc_invoice_check",
 ]
 
+REGISTER_COMMENTS = {
+    "check_type": "Reconciliation check that detected the exception",
+    "severity": "HIGH or MEDIUM",
+    "customer_id": "Golden customer id (NULL when the check could not attribute one)",
+    "account_name": "Customer account name as reported by the check",
+    "amount_at_risk": "Estimated leakage in USD",
+    "source_table": "Source table the exception was found in",
+    "detection_method": "rule_based or ai_extracted",
+    "known_leakage_flag": "TRUE for confirmed contract price mismatches",
+    "reference_id": "Key of the offending source row (line, quote, contract, invoice, period or customer)",
+}
+
 EVENT_LOG_SCHEMA = T.StructType([
     T.StructField("origin", T.StructType([T.StructField("update_id", T.StringType())])),
     T.StructField("timestamp", T.TimestampNTZType()),
@@ -114,7 +126,7 @@ def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DE
     broken = [r["expectation_name"] for r in guard.where(F.col("failed_records") > 0).collect()]
     if broken:
         raise RuntimeError(f"register not written: fail-level expectations violated: {broken}")
-    storage.replace_table(register, f"{root}/leakage_register")
+    storage.replace_table(storage.document_columns(register, REGISTER_COMMENTS), f"{root}/leakage_register")
     register = storage.read_current(spark, f"{root}/leakage_register")
 
     # 4. Scorecard, then the volume and uniqueness audit.

@@ -117,3 +117,18 @@ def latest_version_before(spark: SparkSession, root: str, schema: T.StructType,
 
 def latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     return latest_version_before(spark, root, schema, 1 << 62)
+
+
+def document_columns(df: DataFrame, comments: dict[str, str]) -> DataFrame:
+    """Attach column comments (stored in the Parquet schema metadata of written tables)."""
+    from pyspark.sql import functions as F
+
+    cols = []
+    for field in df.schema.fields:
+        if field.name in comments:
+            meta = dict(field.metadata or {})
+            meta["comment"] = comments[field.name]
+            cols.append(F.col(field.name).alias(field.name, metadata=meta))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)
