@@ -47,21 +47,17 @@ def _key() -> F.Column:
     return F.struct(F.col("event_ts").alias("ts"), F.col("event_id").alias("id"))
 
 
-def _first_after(moves: DataFrame, per_case: DataFrame, threshold: str, target: str, out: str,
-                 extra: F.Column | None = None) -> DataFrame:
-    """Per case: first move to ``target`` strictly after the case's ``threshold`` key."""
-    cand = moves.where(F.col("to_status") == target)
-    if extra is not None:
-        cand = cand.where(extra)
-    j = salted_join(cand, per_case.select("case_key", threshold).where(F.col(threshold).isNotNull()),
+def _first_after(moves: DataFrame, per_case: DataFrame, threshold: str, targets: dict[str, F.Column]) -> DataFrame:
+    """Per case and output name: first move matching its condition strictly after ``threshold``.
+
+    One salted join of the moves to the per-case threshold serves every
+    target that shares the threshold.
+    """
+    j = salted_join(moves, per_case.select("case_key", threshold).where(F.col(threshold).isNotNull()),
                     "case_key", F.col("event_id"))
     payload = F.struct(F.col("k.ts").alias("ts"), F.col("k.id").alias("id"), F.col("recovered_amount").alias("amount"))
-    return (
-        j.withColumn("k", _key())
-        .where(F.col("k") > F.col(threshold))
-        .groupBy("case_key")
-        .agg(F.min(payload).alias(out))
-    )
+    after = j.withColumn("k", _key()).where(F.col("k") > F.col(threshold))
+    return after.groupBy("case_key").agg(*[F.min(F.when(cond, payload)).alias(out) for out, cond in targets.items()])
 
 
 def _fold_state(events: DataFrame) -> DataFrame:
@@ -79,20 +75,22 @@ def _fold_state(events: DataFrame) -> DataFrame:
         F.count_if(et == "NOTE_ADDED").alias("n_notes"),
         F.max(F.when(et == "NOTE_ADDED", _key())).alias("last_note"),
     )
-    moves = ev.where(et == "STATUS_CHANGED").select("case_key", "event_id", "event_ts", "to_status", "reason",
+    moves = ev.where((et == "STATUS_CHANGED") & F.col("to_status").isin("Investigating", "WrittenOff", "Recovering", "Recovered")).select("case_key", "event_id", "event_ts", "to_status", "reason",
                                                      "recovered_amount")
-    inv = _first_after(moves, base, "t_new", "Investigating", "t_inv")
-    wo = _first_after(moves, base, "t_new", "WrittenOff", "t_wo",
-                      extra=F.col("reason").isNotNull() & (F.col("reason") != ""))
-    s2 = base.join(inv, "case_key", "left").join(wo, "case_key", "left")
+    to = F.col("to_status")
+    first_moves = _first_after(moves, base, "t_new", {
+        "t_inv": to == "Investigating",
+        "t_wo": (to == "WrittenOff") & F.col("reason").isNotNull() & (F.col("reason") != ""),
+    })
+    s2 = base.join(first_moves, "case_key", "left")
     s2 = s2.withColumn("t_inv_key", F.struct(F.col("t_inv.ts").alias("ts"), F.col("t_inv.id").alias("id")))
     s2 = s2.withColumn("t_inv_key", F.when(F.col("t_inv").isNotNull(), F.col("t_inv_key")))
-    rec = _first_after(moves, s2, "t_inv_key", "Recovering", "t_rec")
+    rec = _first_after(moves.where(to == "Recovering"), s2, "t_inv_key", {"t_rec": F.lit(True)})
     s3 = s2.join(rec, "case_key", "left")
     s3 = s3.withColumn(
         "t_rec_key", F.when(F.col("t_rec").isNotNull(), F.struct(F.col("t_rec.ts").alias("ts"), F.col("t_rec.id").alias("id")))
     )
-    done = _first_after(moves, s3, "t_rec_key", "Recovered", "t_done")
+    done = _first_after(moves.where(to == "Recovered"), s3, "t_rec_key", {"t_done": F.lit(True)})
     s4 = s3.join(done, "case_key", "left")
 
     def k(c: str) -> F.Column:
