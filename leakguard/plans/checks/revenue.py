@@ -120,3 +120,24 @@ def schedule_coverage_check(spark: SparkSession, source_dir: str, as_of: str = "
         "trx_id", "trx_number", "customer_id", "trx_type", "complete_flag", "expected_rows", "schedule_rows",
         "missing_rows", "unexpected_rows", "overdue_deferrals", status.alias("schedule_status"),
     )
+
+
+def journal_balance_check(spark: SparkSession, source_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Ledger journals whose debits and credits do not balance (repeated extract rows counted once).
+
+    One row per unbalanced journal header: period, lines, debit and credit
+    totals, the imbalance, the accounts touched and whether any line is
+    unposted.
+    """
+    lines = read_table(spark, source_dir, "journal_lines").dropDuplicates(["je_header_id", "je_line_num"])
+    per = lines.groupBy("je_header_id").agg(
+        F.min("period_name").alias("period_name"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("entered_dr"), F.lit(0.0)).alias("total_dr"),
+        F.coalesce(F.sum("entered_cr"), F.lit(0.0)).alias("total_cr"),
+        F.sort_array(F.collect_set("account")).alias("accounts"),
+        F.bool_or(F.col("je_status") != "P").alias("has_unposted"),
+    )
+    imbalance = F.round(F.col("total_dr") - F.col("total_cr"), 2)
+    return per.withColumn("imbalance", imbalance).where(F.abs(F.col("imbalance")) > F.lit(float(tolerance))).select(
+        "je_header_id", "period_name", "lines", "total_dr", "total_cr", "imbalance", "accounts", "has_unposted")
