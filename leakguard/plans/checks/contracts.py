@@ -87,7 +87,8 @@ def contract_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return enforce(out, "contract_price_check", PRICE_CHECK_EXPECTATIONS)
 
 
-def _completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+def completeness_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracted and latest-billed price per contract line with status, customer and product."""
     lines = read_table(spark, source_dir, "contract_lines")
     contracts = read_table(spark, source_dir, "contracts")
     invoices = read_table(spark, source_dir, "invoices").select("trx_id", "trx_date")
@@ -150,7 +151,7 @@ def _completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def contract_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class every activated or billed contract line as matched, mismatched or missing on one side."""
-    return _completeness(spark, source_dir).select(
+    return completeness_rows(spark, source_dir).select(
         "contract_line_id",
         "completeness_status",
         "contracted_unit_price",
@@ -162,7 +163,7 @@ def contract_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rate_drift(spark: SparkSession, source_dir: str, min_pct: float = 5.0, customer_id: int | None = None) -> DataFrame:
     """Contract lines whose latest billed monthly price drifts at least ``min_pct`` percent."""
-    rows = _completeness(spark, source_dir).where(
+    rows = completeness_rows(spark, source_dir).where(
         (F.col("completeness_status") == "MISMATCH") & (F.abs("mismatch_pct") >= F.lit(float(min_pct)))
     )
     if customer_id is not None:

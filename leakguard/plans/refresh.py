@@ -15,7 +15,6 @@ present in the run.
 from __future__ import annotations
 
 import hashlib
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,7 +163,3 @@ def register_merge(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
     storage.replace_table(scoped_upsert(current, source, "exception_id", "check_type"), root)
     return storage.read_current(spark, root, source.schema)
 
-
-def run_summary(register: DataFrame) -> str:
-    counts = register.groupBy("check_type").count().collect()
-    return json.dumps({r["check_type"]: r["count"] for r in counts})

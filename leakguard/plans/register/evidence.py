@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leakguard import DEFAULT_AS_OF
 from leakguard.operators.expectations import union_all
-from leakguard.plans.checks.contracts import _completeness, contract_price_check
+from leakguard.plans.checks.contracts import completeness_rows, contract_price_check
 from leakguard.plans.checks.fx import fx_rate_validation
 from leakguard.plans.checks.quotes import discount_authorization_check, expired_quote_check
 from leakguard.plans.checks.receivables import ar_aging_analysis
@@ -36,7 +36,7 @@ def exception_evidence(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     """Left value, right value and mismatch behind every exception."""
     ids = exception_identity(spark, source_dir, as_of).select("exception_id", "check_type", "reference_id", "customer_id")
     price = contract_price_check(spark, source_dir).join(
-        _completeness(spark, source_dir).select(F.col("contract_line_id").alias("line_id"), "billed_unit_price"), "line_id", "left")
+        completeness_rows(spark, source_dir).select(F.col("contract_line_id").alias("line_id"), "billed_unit_price"), "line_id", "left")
     disc = discount_authorization_check(spark, source_dir, as_of)
     exp = expired_quote_check(spark, source_dir, as_of)
     docc = doc_contract_check(spark, source_dir)
