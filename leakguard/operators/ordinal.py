@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakguard.session import shuffle_partitions
+
 CHUNK_ROWS = 65536
 
 
@@ -31,7 +33,7 @@ def with_duplicate_ordinal(df: DataFrame, key: list[str], order: list[Column], n
         "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / CHUNK_ROWS).cast("long")))
     )
     # Round-robin the (few) chunk rows so a huge group expands in many tasks.
-    spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = chunks.repartition(shuffle_partitions(df.sparkSession))
     first = F.col("_offset") + F.col("_chunk") * CHUNK_ROWS + 1
     last = F.least(F.col("_offset") + F.col("_copies"), F.col("_offset") + (F.col("_chunk") + 1) * CHUNK_ROWS)
     expanded = spread.select(*cols, F.explode(F.sequence(first, last)).alias(name))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakguard.session import shuffle_partitions
+
 DEFAULT_RANGES = 64
 
 
@@ -55,7 +57,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     within each partition, numbered locally, and shifted by the row counts
     of the partitions before them (one row per partition).
     """
-    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = parts or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))

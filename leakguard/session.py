@@ -68,3 +68,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count (some platforms set it to a non-numeric 'auto')."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return default
