@@ -31,7 +31,7 @@ def expectation_datasets(spark: SparkSession, source_dir: str, as_of: str = DEFA
     """(dataset name, rows before drop actions, expectations) for every job with expectations."""
     accounts = read_table(spark, source_dir, "accounts")
     checks = register_checks(spark, source_dir, as_of)
-    register = register_from_checks(checks, accounts)
+    register = register_from_checks(checks, accounts, guard=False)
     return [
         ("contract_price_check", contract_price_check(spark, source_dir), PRICE_CHECK_EXPECTATIONS),
         ("discount_authorization_check", discount_authorization_check(spark, source_dir, as_of), DISCOUNT_EXPECTATIONS),
@@ -42,9 +42,9 @@ def expectation_datasets(spark: SparkSession, source_dir: str, as_of: str = DEFA
         ("doc_invoice_extract", doc_invoice_extract(spark, source_dir), INVOICE_EXTRACT_EXPECTATIONS),
         ("doc_contract_check", doc_contract_check(spark, source_dir), CONTRACT_CHECK_EXPECTATIONS),
         ("doc_invoice_check", doc_invoice_check(spark, source_dir), INVOICE_CHECK_EXPECTATIONS),
-        # Fail-level guards are evaluated as counts here, without raising.
-        ("leakage_register", register.where(F.lit(True)), REGISTER_EXPECTATIONS),
-        ("customer_scorecard", scorecard_from(checks, register, accounts), SCORECARD_EXPECTATIONS),
+        # Fail-level guards are counted here on unguarded rows instead of aborting.
+        ("leakage_register", register, REGISTER_EXPECTATIONS),
+        ("customer_scorecard", scorecard_from(checks, register, accounts, guard=False), SCORECARD_EXPECTATIONS),
     ]
 
 

@@ -121,7 +121,7 @@ def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DE
 
     # 3. Register from the written check tables; stop here if a fail-level guard is violated.
     register = register_from_checks(written, accounts)
-    guard = expectation_counts(register.where(F.lit(True)), "leakage_register", REGISTER_EXPECTATIONS)
+    guard = expectation_counts(register_from_checks(written, accounts, guard=False), "leakage_register", REGISTER_EXPECTATIONS)
     broken = [r["expectation_name"] for r in guard.where(F.col("failed_records") > 0).collect()]
     if broken:
         raise RuntimeError(f"register not written: fail-level expectations violated: {broken}")

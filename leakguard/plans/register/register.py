@@ -69,8 +69,12 @@ def _arm(df: DataFrame, check_type: str, amount, source_table: str, method: str,
     )
 
 
-def register_from_checks(checks: dict[str, DataFrame], accounts: DataFrame) -> DataFrame:
-    """Build the register from the eight check results (keyed by check query name)."""
+def register_from_checks(checks: dict[str, DataFrame], accounts: DataFrame, guard: bool = True) -> DataFrame:
+    """Build the register from the eight check results (keyed by check query name).
+
+    With ``guard`` the fail-level expectations abort the job on violation;
+    without it the rows are returned as they are (for counting violations).
+    """
     price = checks["contract_price_check"].where(F.col("reconciliation_status") == "MISMATCH").drop("account_name")
     price = price.join(customer_names(accounts), "customer_id", "left")
     arms = [
@@ -90,7 +94,8 @@ def register_from_checks(checks: dict[str, DataFrame], accounts: DataFrame) -> D
         _arm(checks["fx_rate_validation"].where(F.col("rate_deviation_flag")),
              "fx_rate_deviation", "amount_at_risk", "fx_rates", "rule_based", "trx_number"),
     ]
-    return enforce(union_all(arms), "leakage_register", REGISTER_EXPECTATIONS)
+    rows = union_all(arms)
+    return enforce(rows, "leakage_register", REGISTER_EXPECTATIONS) if guard else rows
 
 
 def register_checks(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:

@@ -35,7 +35,7 @@ def _share_score(df: DataFrame, bad: F.Column, name: str) -> DataFrame:
     )
 
 
-def scorecard_from(checks: dict[str, DataFrame], register: DataFrame, accounts: DataFrame) -> DataFrame:
+def scorecard_from(checks: dict[str, DataFrame], register: DataFrame, accounts: DataFrame, guard: bool = True) -> DataFrame:
     price = _share_score(checks["contract_price_check"], F.col("reconciliation_status") == "MISMATCH", "price")
     discount = _share_score(checks["discount_authorization_check"], F.col("unauthorized_discount"), "discount")
     doc = _share_score(checks["doc_contract_check"], F.col("total_mismatches") > 0, "doc")
@@ -87,7 +87,7 @@ def scorecard_from(checks: dict[str, DataFrame], register: DataFrame, accounts:
         F.coalesce("reg_amount", F.lit(0.0)).alias("total_amount_at_risk"),
         F.coalesce("reg_rows", F.lit(0)).cast("bigint").alias("total_exceptions"),
     )
-    return enforce(out, "customer_scorecard", SCORECARD_EXPECTATIONS)
+    return enforce(out, "customer_scorecard", SCORECARD_EXPECTATIONS) if guard else out
 
 
 def customer_scorecard(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

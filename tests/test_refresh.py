@@ -76,3 +76,18 @@ def test_health_gate_states(spark):
     ).withColumn("observed_at", F.to_timestamp("observed_at").cast("timestamp_ntz"))
     got = {r["check_type"]: r["state"] for r in expectations.gate(audit, "2026-01-15 00:00:00").collect()}
     assert got == {"v": "ok", "e": "red", "s": "stale", "m": "red", "overall": "red"}
+
+
+def test_expectation_counts_report_fail_level_violations_without_aborting(spark):
+    from leakguard.operators.expectations import enforce, expectation_counts
+    from leakguard.plans.register.register import REGISTER_EXPECTATIONS
+
+    # Made-up register rows: one with an unknown check type and a negative amount.
+    rows = spark.createDataFrame(
+        [("fx_rate_deviation", "MEDIUM", 1.0), ("bogus_check", "LOW", -5.0)],
+        "check_type string, severity string, amount_at_risk double",
+    )
+    counts = {r["expectation_name"]: r["failed_records"] for r in expectation_counts(rows, "leakage_register", REGISTER_EXPECTATIONS).collect()}
+    assert counts == {"check_type_known": 1, "severity_known": 1, "amount_at_risk_non_negative": 1}
+    with pytest.raises(Exception):
+        enforce(rows, "leakage_register", REGISTER_EXPECTATIONS).collect()
