@@ -90,14 +90,19 @@ def read_current(spark: SparkSession, table_root: str, schema: T.StructType | No
     return reader.parquet(f"{table_root.rstrip('/')}/{version.strip()}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch into its own folder (a replay overwrites the same folder)."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
+                 partition_col: str | None = None) -> DataFrame:
     """All rows written by ``write_batch`` (optionally only batches before ``before``)."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    extra = [T.StructField(partition_col, T.IntegerType(), True)] if partition_col else []
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)] + extra)
     if not any(c.startswith("batch_id=") for c in list_children(spark, root)):
         return spark.createDataFrame([], with_batch)
     df = spark.read.schema(with_batch).parquet(root)
