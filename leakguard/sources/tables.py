@@ -103,7 +103,17 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-_READERS: dict[tuple[int, str, str], DataFrame] = {}
+_CACHE_ATTR = "_leakguard_table_readers"
+
+
+def _readers(spark: SparkSession) -> dict:
+    # Kept on the session object, so no module global holds DataFrames (functions of this
+    # package are shipped to Python workers by value).
+    cache = getattr(spark, _CACHE_ATTR, None)
+    if cache is None:
+        cache = {}
+        setattr(spark, _CACHE_ATTR, cache)
+    return cache
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -112,16 +122,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     The reader (and its file listing) is built once per session, folder and
     table; every job that reads the table shares it.
     """
-    key = (id(spark), source_dir.rstrip("/"), name)
-    df = _READERS.get(key)
-    if df is None or df.sparkSession is not spark:
+    cache = _readers(spark)
+    key = (source_dir.rstrip("/"), name)
+    df = cache.get(key)
+    if df is None:
         df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
-        _READERS[key] = df
+        cache[key] = df
     return df
 
 
-def forget_tables(source_dir: str | None = None) -> None:
+def forget_tables(spark: SparkSession, source_dir: str | None = None) -> None:
     """Drop cached readers (all, or those of one folder) after its files change."""
-    for key in list(_READERS):
-        if source_dir is None or key[1] == source_dir.rstrip("/"):
-            del _READERS[key]
+    cache = _readers(spark)
+    for key in list(cache):
+        if source_dir is None or key[0] == source_dir.rstrip("/"):
+            del cache[key]

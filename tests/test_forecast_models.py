@@ -3,6 +3,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from leakguard.plans.forecast import models
+from leakguard.plans.forecast.models import FORECAST_SCHEMA, fit_series
 from tests.conftest import data_dir
 
 
@@ -18,7 +19,7 @@ def test_interval_covers_held_out_months(spark):
             (rows if i < 30 else held).append((f"s{s}", m.date(), float(y[i])))
     train = spark.createDataFrame(rows, "series string, revenue_month date, actual_revenue double")
     horizon = str(months[-1].date())
-    fitted = train.groupBy("series").applyInPandas(lambda pdf: models.fit_series(pdf, horizon), models.FORECAST_SCHEMA)
+    fitted = train.groupBy("series").applyInPandas(lambda pdf: fit_series(pdf, horizon), FORECAST_SCHEMA)
     truth = spark.createDataFrame(held, "series string, revenue_month date, truth double")
     j = fitted.join(truth, ["series", "revenue_month"]).select(
         ((F.col("truth") >= F.col("forecast_lower_bound")) & (F.col("truth") <= F.col("forecast_upper_bound"))).cast("int").alias("hit"),
