@@ -106,3 +106,24 @@ def test_deep_page_matches_top_k_page(spark):
     finally:
         sv.DEEP_PAGE_ROWS = old
     assert deep == shallow
+
+
+def test_detail_by_id_worklist_by_assignee_and_plan_filters(spark):
+    from leakguard.plans.cases import fold, queries
+    from leakguard.plans.triage import decisions
+
+    src = data_dir("sf0.001")
+    some = identity.exception_identity(spark, src).select("exception_id").first()[0]
+    assert [r["exception_id"] for r in serving.exception_detail(spark, src, exception_id=some).collect()] == [some]
+
+    states = fold.case_lifecycle_fold(spark, src).collect()
+    who = next(r["assignee"] for r in states if r["assignee"] is not None)
+    mine = queries.worked_case_list(spark, src, assignee=who, row_limit=1000).collect()
+    assert len(mine) == sum(1 for r in states if r["assignee"] == who)
+    assert [r["list_position"] for r in mine] == list(range(1, len(mine) + 1))
+
+    plan = decisions.recovery_action_plan(spark, src, max_customers=5, min_estimate=100.0).collect()
+    assert len(plan) <= 5 and all(r["expected_recovery_usd"] >= 100.0 for r in plan)
+    if plan:
+        one = decisions.recovery_action_plan(spark, src, customer_id=plan[0]["customer_id"]).collect()
+        assert [r["customer_id"] for r in one] == [plan[0]["customer_id"]]
