@@ -71,7 +71,7 @@ def _target(spark: SparkSession, source_dir: str, target: str | None, catalog: s
     return storage.work_location(spark, "refresh", hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12])
 
 
-def _checks(spark: SparkSession, source_dir: str, as_of: str) -> dict[str, DataFrame]:
+def _check_tables(spark: SparkSession, source_dir: str, as_of: str) -> dict[str, DataFrame]:
     return {
         "contract_price_check": contract_price_check(spark, source_dir),
         "contract_completeness": contract_completeness(spark, source_dir),
@@ -109,7 +109,7 @@ def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DE
     accounts = read_table(spark, source_dir, "accounts")
 
     # 1. Check tables, each replaced whole.
-    for name, df in _checks(spark, source_dir, as_of).items():
+    for name, df in _check_tables(spark, source_dir, as_of).items():
         storage.replace_table(df, f"{root}/{name}")
     written = {name: storage.read_current(spark, f"{root}/{name}") for name in CHECK_TABLES}
 
