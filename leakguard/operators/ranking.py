@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakguard.operators.materialize import cut_lineage
 from leakguard.session import shuffle_partitions
 
 DEFAULT_RANGES = 64
@@ -55,12 +56,14 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     Rows are range-partitioned on the full sort key (Spark samples the key,
     so heavy ties on a leading column still split across tasks), sorted
     within each partition, numbered locally, and shifted by the row counts
-    of the partitions before them (one row per partition).
+    of the partitions before them (one row per partition).  The locally
+    numbered rows are stored first: range boundaries are sampled, so counting
+    partitions of one run and shifting rows of another could disagree.
     """
     n = parts or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    tagged = cut_lineage(tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

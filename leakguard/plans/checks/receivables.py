@@ -149,9 +149,12 @@ def collections_breakdown(view: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_outstanding").desc())
 
 
-def collections_queue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, row_limit: int = 50) -> DataFrame:
+def collections_queue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                      row_limit: int | None = None) -> DataFrame:
     """Ranked queue of customers to chase: most overdue dollars first (a top-k report)."""
     view = collections_view(spark, source_dir, as_of)
     order = [F.col("amount_at_risk").desc(), F.col("total_outstanding").desc(), F.col("customer_id").asc()]
-    top = view.orderBy(*order).limit(int(row_limit))
+    top = view.orderBy(*order)
+    if row_limit is not None:
+        top = top.limit(int(row_limit))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("queue_rank"), *view.columns)

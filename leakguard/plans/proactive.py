@@ -64,8 +64,8 @@ def leakage_alerts(spark: SparkSession, source_dir: str, alert_type: str | None
     """Alerts of three types above a dollar floor: anomaly spike, forecast breach, concentration risk."""
     register, _ = _register_and_card(spark, source_dir, as_of)
     total = register.agg(F.sum("amount_at_risk").alias("total")).withColumn("_one", F.lit(1))
-    per_customer = register.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "account_name").agg(
-        F.sum("amount_at_risk").alias("amount"))
+    per_customer = register.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("account_name").alias("account_name"), F.sum("amount_at_risk").alias("amount"))
     share = per_customer.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").withColumn(
         "share", F.when(F.col("total") > 0, F.col("amount") / F.col("total")))
     concentration = share.where(F.col("share") > CONCENTRATION_SHARE).select(

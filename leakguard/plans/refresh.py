@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DE
     counts = union_all([expectation_counts(df, n, e) for n, df, e in expectation_datasets(spark, source_dir, as_of)])
     storage.replace_table(counts, f"{root}/expectation_results")
     counts = storage.read_current(spark, f"{root}/expectation_results")
-    _write_event_log(spark, root, counts, run_id, run_at or f"{as_of} 00:00:00")
+    _write_event_log(spark, root, counts, run_id, run_at or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"))
 
     # 3. Register from the written check tables; stop here if a fail-level guard is violated.
     register = register_from_checks(written, accounts)

@@ -103,32 +103,26 @@ def ingest_invoice_lines(stream: DataFrame, bronze_root: str, quarantine_root: s
     run_available(stream, handle, checkpoint)
 
 
-def land_case_events(stream: DataFrame, bronze_root: str, checkpoint: str, dedupe_window: str = "1 day") -> None:
+def land_case_events(stream: DataFrame, bronze_root: str, checkpoint: str) -> None:
     """Land each case event once, sorted by event time per batch, counting late arrivals.
 
-    Repeated deliveries are identical, including their arrival time, so a
-    watermark on ``ingest_ts`` bounds the de-duplication state without ever
-    dropping a genuinely new event.
+    Files may arrive in any order, so no watermark decides what is too old:
+    repeats within a batch collapse, and events landed earlier are anti-joined.
     """
     spark = stream.sparkSession
     late = F.col("ingest_ts") > F.col("event_ts") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-    deduped = (
-        stream.withColumn("late", F.coalesce(late, F.lit(False)))
-        .withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-        .withWatermark("_arrival", dedupe_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
+    marked = stream.withColumn("late", F.coalesce(late, F.lit(False)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = storage.read_batches(spark, bronze_root, EVENT_SCHEMA, before=batch_id).select("event_id")
-        new = batch.join(seen, "event_id", "left_anti").select(*EVENT_SCHEMA.fieldNames())
+        new = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti").select(*EVENT_SCHEMA.fieldNames())
         new = new.repartitionByRange("event_ts", "event_id").sortWithinPartitions("event_ts", "event_id").persist()
         storage.write_batch(new, bronze_root, batch_id)
         metrics = new.agg(F.count(F.lit(1)).alias("events"), F.count_if("late").alias("late_events"))
         storage.write_batch(metrics.withColumn("batch", F.lit(batch_id)), f"{bronze_root}_metrics", batch_id)
         new.unpersist()
 
-    run_available(deduped, handle, checkpoint)
+    run_available(marked, handle, checkpoint)
 
 
 def read_case_events(spark: SparkSession, bronze_root: str) -> DataFrame:

@@ -94,18 +94,23 @@ def test_triage_filters(spark):
     assert len(fx) == sum(1 for r in allrows if r["check_type"] == "fx_rate_deviation")
 
 
-def test_deep_page_matches_top_k_page(spark):
+def test_queue_pages_continue_each_other(spark):
     from leakguard.plans.register import serving as sv
 
     src = data_dir("odd")
-    shallow = [tuple(r) for r in sv.exception_queue(spark, src, row_limit=20, row_offset=30).collect()]
-    old = sv.DEEP_PAGE_ROWS
-    sv.DEEP_PAGE_ROWS = 0
-    try:
-        deep = [tuple(r) for r in sv.exception_queue(spark, src, row_limit=20, row_offset=30).orderBy("queue_position").collect()]
-    finally:
-        sv.DEEP_PAGE_ROWS = old
-    assert deep == shallow
+    whole = [tuple(r) for r in sv.exception_queue(spark, src, row_limit=60).collect()]
+    page = [tuple(r) for r in sv.exception_queue(spark, src, row_limit=20, row_offset=30).collect()]
+    assert page == whole[30:50]
+
+
+def test_worst_accounts_follow_the_scorecard(spark):
+    from leakguard.plans.register import scorecard, serving
+
+    src = data_dir("odd")
+    cards = scorecard.customer_scorecard(spark, src).collect()
+    cards.sort(key=lambda r: (-r["total_amount_at_risk"], r["composite_health_score"], r["customer_id"]))
+    got = serving.worst_accounts(spark, src, top_n=len(cards)).orderBy("account_rank").collect()
+    assert [r["customer_id"] for r in got] == [r["customer_id"] for r in cards]
 
 
 def test_detail_by_id_worklist_by_assignee_and_plan_filters(spark):

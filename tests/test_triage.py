@@ -46,11 +46,25 @@ def test_global_row_number_is_a_permutation_in_order(spark):
     assert [(g[1], g[2]) for g in got] == expected
 
 
-def test_routing_assigns_specialists_and_balances_fallback(spark):
-    routed = decisions.analyst_routing(spark, data_dir("sf0.001")).collect()
-    roster = {name: set(types) for name, types, _ in decisions.ROSTER}
-    for r in routed:
-        specialists = [n for n, t in roster.items() if r["check_type"] in t]
-        if specialists:
-            assert r["analyst"] in specialists
-    assert len({r["exception_id"] for r in routed}) == len(routed)
+def test_global_row_number_with_many_partitions_and_other_columns(spark):
+    df = spark.range(200_000, numPartitions=7).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("other"))
+    out = global_row_number(df, [F.col("key")], parts=9)
+    row = out.agg(F.count_distinct("row_number"), F.min("row_number"), F.max("row_number")).first()
+    assert tuple(row) == (200_000, 1, 200_000)
+
+
+def test_routing_fills_free_capacity_evenly(spark):
+    src = data_dir("sf0.01")
+    routed = decisions.analyst_routing(spark, src).groupBy("check_type", "analyst").count().collect()
+    cases = decisions.case_lifecycle_fold(spark, src).where("assignee is not null").collect()
+    assert sum(r["count"] for r in routed) == decisions.exception_identity(spark, src).count()
+    for check_type in {r["check_type"] for r in routed}:
+        mine = [c for c in cases if c["check_type"] == check_type]
+        if sum(r["count"] for r in routed if r["check_type"] == check_type) < 500 or not mine:
+            continue
+        ratios = []
+        for r in routed:
+            if r["check_type"] == check_type:
+                own = [c for c in mine if c["assignee"] == r["analyst"]]
+                ratios.append((r["count"] + sum(not c["closed"] for c in own)) / len(own))
+        assert max(ratios) < 1.25 * min(ratios)
