@@ -9,6 +9,7 @@ from leakguard import DEFAULT_AS_OF
 from leakguard.functions.columns import aging_bucket, as_of_date
 from leakguard.operators.expectations import Expectation, enforce
 from leakguard.operators.lookup import customer_names
+from leakguard.operators.ranking import global_row_number
 from leakguard.sources.tables import read_table
 
 AGING_EXPECTATIONS = [
@@ -151,10 +152,10 @@ def collections_breakdown(view: DataFrame) -> DataFrame:
 
 def collections_queue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                       row_limit: int | None = None) -> DataFrame:
-    """Ranked queue of customers to chase: most overdue dollars first (a top-k report)."""
+    """Ranked queue of customers to chase: most overdue dollars first."""
     view = collections_view(spark, source_dir, as_of)
     order = [F.col("amount_at_risk").desc(), F.col("total_outstanding").desc(), F.col("customer_id").asc()]
-    top = view.orderBy(*order)
+    ranked = global_row_number(view, order, name="queue_rank").withColumn("queue_rank", F.col("queue_rank").cast("int"))
     if row_limit is not None:
-        top = top.limit(int(row_limit))
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("queue_rank"), *view.columns)
+        ranked = ranked.where(F.col("queue_rank") <= int(row_limit))
+    return ranked.select("queue_rank", *view.columns)
