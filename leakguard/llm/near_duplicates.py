@@ -52,12 +52,16 @@ def prefix_length(n: Column) -> Column:
 
 
 def with_partners(sets: DataFrame, hashes: str, n: str = "n") -> DataFrame:
-    """Ids of documents of whose ``hashes`` few enough occur in no other document."""
+    """Ids of documents of whose ``hashes`` few enough occur in no other document.
+
+    A hash that was counted once belongs to the document noted beside it, so
+    each task sends a frequent hash on as one row.
+    """
     tokens = sets.select("doc_id", F.explode(hashes).alias("h"))
-    shared = tokens.groupBy("h").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("h")
-    n_shared = tokens.join(shared.hint("shuffle_hash"), "h").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_shared"))
-    alone = F.size(hashes) - F.coalesce("n_shared", F.lit(0))
-    return sets.select("doc_id", n, hashes).join(n_shared, "doc_id", "left").where((F.col(n) > 0) & (alone < prefix_length(F.col(n)))).select("doc_id")
+    seen = tokens.groupBy("h").agg(F.count(F.lit(1)).alias("df"), F.min("doc_id").alias("doc_id"))
+    alone = seen.where("df = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_alone"))
+    few = F.coalesce("n_alone", F.lit(0)) < prefix_length(F.col(n))
+    return sets.select("doc_id", n).join(alone, "doc_id", "left").where((F.col(n) > 0) & few).select("doc_id")
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
