@@ -71,21 +71,20 @@ def equal_windows(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) ->
     n = len(text)
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).tobytes()
     _, rank = np.unique(np.ndarray(n, ">u8", padded, strides=(1,)).astype(np.uint64), return_inverse=True)
-    rank, depth = rank.astype(np.int64), 8
+    # A rank is the place of its first suffix in sorted order: suffixes told apart later fit between.
+    size = np.bincount(rank)
+    rank, depth = (np.cumsum(size) - size)[rank], 8
     while depth < 256:
-        # Ranks leave room for those below them, so only suffixes that share one are sorted again.
-        size = np.bincount(rank)
-        rank = (np.cumsum(size) - size)[rank]
         open_ = np.flatnonzero(np.bincount(rank, minlength=n)[rank] > 1)
         after = open_ + depth
         follow = np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
-        order = np.lexsort((follow, rank[open_]))
-        r, f = rank[open_][order], follow[order]
-        new = np.r_[True, (r[1:] != r[:-1]) | (f[1:] != f[:-1])]
-        group = np.r_[True, r[1:] != r[:-1]]
-        at = np.arange(len(r))
-        rank[open_[order]] = r + np.maximum.accumulate(np.where(new, at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
-        _, rank = np.unique(rank, return_inverse=True)
+        key = rank[open_] * np.int64(n + 1) + follow
+        order = np.argsort(key)
+        key = key[order]
+        group, at = key // (n + 1), np.arange(len(key))
+        new = np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]], at, 0))
+        start = np.maximum.accumulate(np.where(np.r_[True, group[1:] != group[:-1]], at, 0))
+        rank[open_[order]] = group + new - start
         depth *= 2
     return rank[starts] * np.int64(n) + rank[starts + length - depth]
 
