@@ -35,4 +35,4 @@ v AS (
   FROM p LEFT JOIN prof USING (customer_id)
 )
 SELECT CAST(row_number() OVER (ORDER BY amount_at_risk DESC, total_outstanding DESC, customer_id) AS INTEGER) AS queue_rank, *
-FROM v ORDER BY queue_rank LIMIT 50
+FROM v ORDER BY queue_rank
