@@ -21,6 +21,7 @@ from leakguard.plans.register.scorecard import scorecard_from
 from leakguard.sources.tables import read_table
 
 CONCENTRATION_SHARE = 0.10
+SPIKE_EXCEPTIONS = 3  # anomalies of the highest band that make a customer's alert severe
 
 
 def _register_and_card(spark: SparkSession, source_dir: str, as_of: str) -> tuple[DataFrame, DataFrame]:
@@ -37,24 +38,24 @@ def emerging_leakage(spark: SparkSession, source_dir: str, customer_id: int | No
     _, card = _register_and_card(spark, source_dir, as_of)
     per = scores.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("scored_exceptions"),
-        F.count_if(F.col("review_priority") == "HIGH").cast("bigint").alias("high_priority_exceptions"),
-        F.max("composite_anomaly_score").alias("max_composite_score"),
-        F.avg("composite_anomaly_score").alias("avg_composite_score"),
+        F.count_if(F.col("band") == "HIGH").cast("bigint").alias("high_band_exceptions"),
+        F.count_if(F.col("band") == "MEDIUM").cast("bigint").alias("medium_band_exceptions"),
+        F.max("composite_score").alias("max_composite_score"),
+        F.avg("composite_score").alias("avg_composite_score"),
         F.sum("amount_at_risk").alias("amount_at_risk"),
-        F.max("isolation_forest_score").alias("max_isolation_score"),
     )
     if customer_id is not None:
         per = per.where(F.col("customer_id") == F.lit(customer_id))
     j = per.join(card.select("customer_id", "account_name", "composite_health_score", "risk_tier"), "customer_id", "left")
     signal = (
-        F.when((F.col("max_composite_score") >= 2.0) & (F.col("risk_tier") == "RED"), "CRITICAL")
-        .when((F.col("max_composite_score") >= 1.0) | ((F.col("high_priority_exceptions") > 0) & F.col("risk_tier").isin("RED", "AMBER")), "ELEVATED")
+        F.when((F.col("high_band_exceptions") > 0) & (F.col("risk_tier") == "RED"), "CRITICAL")
+        .when((F.col("high_band_exceptions") > 0) | ((F.col("medium_band_exceptions") > 0) & F.col("risk_tier").isin("RED", "AMBER")), "ELEVATED")
         .otherwise("WATCH")
     )
     return j.where(F.col("max_composite_score") >= F.lit(float(min_score))).select(
         "customer_id", "account_name", signal.alias("signal"), "max_composite_score",
-        F.round("avg_composite_score", 6).alias("avg_composite_score"), "max_isolation_score", "scored_exceptions",
-        "high_priority_exceptions", "amount_at_risk", "composite_health_score", "risk_tier",
+        F.round("avg_composite_score", 6).alias("avg_composite_score"), "scored_exceptions",
+        "high_band_exceptions", "medium_band_exceptions", "amount_at_risk", "composite_health_score", "risk_tier",
         F.lit(as_of).cast("date").alias("detected_on"), F.lit("isolation_forest+scorecard").alias("detection_method"),
     )
 
@@ -87,14 +88,14 @@ def leakage_alerts(spark: SparkSession, source_dir: str, alert_type: str | None
         gap.alias("amount_at_risk"),
         F.concat(F.lit("revenue "), F.col("anomaly_status"), F.lit(" for "), F.date_format("revenue_month", "MMM-yy")).alias("detail"),
     )
-    scores = anomaly_scoring(spark, source_dir, as_of=as_of).where(F.col("review_priority") == "HIGH")
+    scores = anomaly_scoring(spark, source_dir, as_of=as_of).where(F.col("band") == "HIGH")
     spikes = scores.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount_at_risk").alias("amount"), F.max("composite_anomaly_score").alias("mx"))
+        F.count(F.lit(1)).alias("n"), F.sum("amount_at_risk").alias("amount"), F.max("composite_score").alias("mx"))
     spike = spikes.select(
-        F.lit("ANOMALY_SPIKE").alias("alert_type"), F.when(F.col("mx") >= 2.0, "HIGH").otherwise("MEDIUM").alias("severity"),
+        F.lit("ANOMALY_SPIKE").alias("alert_type"), F.when(F.col("n") >= SPIKE_EXCEPTIONS, "HIGH").otherwise("MEDIUM").alias("severity"),
         F.col("customer_id").cast("string").alias("subject"), "customer_id", F.col("mx").alias("metric_value"),
         F.lit(None).cast("double").alias("threshold"), F.col("amount").alias("amount_at_risk"),
-        F.concat(F.col("n").cast("string"), F.lit(" high-priority anomalies")).alias("detail"),
+        F.concat(F.col("n").cast("string"), F.lit(" anomalies of the highest band")).alias("detail"),
     )
     alerts = union_all([spike, breach, concentration]).where(F.col("amount_at_risk") >= F.lit(float(floor)))
     if alert_type is not None:
