@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,12 @@ from leakguard.plans.documents.checks import (
 from leakguard.plans.documents.extract import (
     CONTRACT_EXTRACT_EXPECTATIONS, INVOICE_EXTRACT_EXPECTATIONS, doc_contract_extract, doc_invoice_extract,
 )
-from leakguard.plans.forecast.series import forecast_output_audit
-from leakguard.plans.quality.audits import volume_uniqueness_audit
 from leakguard.plans.register.register import REGISTER_EXPECTATIONS, register_checks, register_from_checks
 from leakguard.plans.register.scorecard import SCORECARD_EXPECTATIONS, scorecard_from
 from leakguard.sources.tables import read_table
 
 STALE_AFTER_HOURS = 72
+AUDIT_FAMILIES = ("volume_uniqueness", "row_expectations", "forecast_output")
 
 
 def expectation_datasets(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF):
@@ -55,27 +56,32 @@ def _status(action: F.Column, failed: F.Column) -> F.Column:
 def expectations_report(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Passed and failed rows of every row expectation, one aggregate pass per dataset."""
     parts = [expectation_counts(df, name, exps) for name, df, exps in expectation_datasets(spark, source_dir, as_of)]
-    out = union_all(parts)
-    return out.withColumn("status", _status(F.col("action"), F.col("failed_records")))
+    return with_status(union_all(parts))
+
+
+def with_status(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("status", _status(F.col("action"), F.col("failed_records")))
 
 
-def audit_rows(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def audit_rows(volume: DataFrame, counts: DataFrame, forecast: DataFrame, observed_at: str) -> DataFrame:
     """All audit results as uniform rows (check family, dataset, expectation, counts, status, time)."""
-    observed_at = F.to_timestamp(F.lit(f"{as_of} 00:00:00")).cast("timestamp_ntz")
-    vol = volume_uniqueness_audit(spark, source_dir).select(
+    vol = volume.select(
         F.lit("volume_uniqueness").alias("check_type"), "dataset", "expectation_name",
         "observed_records", "passed_records", "failed_records", "status")
-    exp = expectations_report(spark, source_dir, as_of).select(
+    exp = with_status(counts).select(
         F.lit("row_expectations").alias("check_type"), "dataset", "expectation_name",
         "observed_records", "passed_records", "failed_records", "status")
-    fc = forecast_output_audit(spark, source_dir).select(
+    fc = forecast.select(
         F.lit("forecast_output").alias("check_type"), F.lit("forecast_anomaly_flags").alias("dataset"),
         F.col("check_name").alias("expectation_name"), "observed_records", "passed_records", "failed_records", "status")
-    return union_all([vol, exp, fc]).withColumn("observed_at", observed_at)
+    return union_all([vol, exp, fc]).withColumn("observed_at", F.to_timestamp(F.lit(observed_at)).cast("timestamp_ntz"))
 
 
-def gate(audit: DataFrame, now: str) -> DataFrame:
-    """Per check family and overall: 'unavailable' > 'red' > 'stale' > 'ok' (fail-closed)."""
+def gate(audit: DataFrame, now: str, families: Sequence[str] = ()) -> DataFrame:
+    """Per check family and overall: 'unavailable' > 'red' > 'stale' > 'ok' (fail-closed).
+
+    Each of ``families`` must have audit rows; one without any is unavailable, and so is the whole.
+    """
     o, p, f = F.col("observed_records"), F.col("passed_records"), F.col("failed_records")
     healthy = (
         (F.col("status") == "GREEN") & o.isNotNull() & p.isNotNull() & f.isNotNull()
@@ -92,6 +98,7 @@ def gate(audit: DataFrame, now: str) -> DataFrame:
             F.count_if("red").cast("bigint").alias("red_rows"),
             F.max("observed_at").alias("latest_observed_at"),
             F.bool_or("stale").alias("any_stale"),
+            (F.size(F.array_except(F.lit(list(families)).cast("array<string>"), F.collect_set("check_type"))) > 0).alias("any_absent"),
         )
 
     per = rows.groupBy("check_type").agg(
@@ -101,17 +108,15 @@ def gate(audit: DataFrame, now: str) -> DataFrame:
         F.bool_or("stale").alias("any_stale"),
     )
     overall = summarise(rows).select(F.lit("overall").alias("check_type"), "*")
-    both = per.unionByName(overall)
+    expected = audit.sparkSession.createDataFrame([(f,) for f in families], "check_type string")
+    none = F.lit(0).cast("bigint")
+    absent = expected.join(per, "check_type", "left_anti").withColumns({"audit_rows": none, "red_rows": none})
+    both = overall.unionByName(per, allowMissingColumns=True).unionByName(absent, allowMissingColumns=True)
     state = (
-        F.when(F.col("audit_rows").isNull() | (F.col("audit_rows") == 0), "unavailable")
+        F.when((F.col("audit_rows") == 0) | F.coalesce("any_absent", F.lit(False)), "unavailable")
         .when(F.col("red_rows") > 0, "red")
         .when(F.col("any_stale"), "stale")
         .otherwise("ok")
     )
     return both.select("check_type", "audit_rows", "red_rows", "latest_observed_at", state.alias("state"),
                        (state == "ok").alias("fit_to_act"))
-
-
-def health_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, now: str | None = None) -> DataFrame:
-    """Whether the data is fit to act on, per audit family and overall."""
-    return gate(audit_rows(spark, source_dir, as_of), now or f"{as_of} 00:00:00")

@@ -31,8 +31,9 @@ from leakguard.plans.checks.quotes import discount_authorization_check, expired_
 from leakguard.plans.checks.receivables import ar_aging_analysis
 from leakguard.plans.checks.revenue import revenue_recognition_check
 from leakguard.plans.documents.checks import doc_contract_check, doc_invoice_check
+from leakguard.plans.forecast.series import forecast_output_audit
 from leakguard.plans.quality.audits import volume_uniqueness_audit
-from leakguard.plans.quality.expectations import expectation_datasets
+from leakguard.plans.quality.expectations import AUDIT_FAMILIES, audit_rows, expectation_datasets, gate
 from leakguard.plans.register.identity import exception_identity
 from leakguard.plans.register.register import REGISTER_EXPECTATIONS, register_from_checks
 from leakguard.plans.register.scorecard import scorecard_from
@@ -102,6 +103,10 @@ def _write_event_log(spark: SparkSession, root: str, counts: DataFrame, run_id:
     log.write.mode("append").parquet(f"{root}/event_log")
 
 
+def _now() -> str:
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, target: str | None = None,
                            catalog: str | None = None, schema: str | None = None, run_at: str | None = None) -> DataFrame:
     """Run every check, write its table, then the register, scorecard and quality audit; returns the register."""
@@ -114,11 +119,15 @@ def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DE
         storage.replace_table(df, f"{root}/{name}")
     written = {name: storage.read_current(spark, f"{root}/{name}") for name in CHECK_TABLES}
 
-    # 2. Expectation counts of every dataset, recorded before the register is built.
+    # 2. Expectation counts and audits of every dataset, recorded before a guard can stop the run.
     counts = union_all([expectation_counts(df, n, e) for n, df, e in expectation_datasets(spark, source_dir, as_of)])
     storage.replace_table(counts, f"{root}/expectation_results")
     counts = storage.read_current(spark, f"{root}/expectation_results")
-    _write_event_log(spark, root, counts, run_id, run_at or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"))
+    run_at = run_at or _now()
+    _write_event_log(spark, root, counts, run_id, run_at)
+    storage.replace_table(volume_uniqueness_audit(spark, source_dir), f"{root}/volume_uniqueness_audit")
+    volume = storage.read_current(spark, f"{root}/volume_uniqueness_audit")
+    storage.replace_table(audit_rows(volume, counts, forecast_output_audit(spark, source_dir), run_at), f"{root}/audit")
 
     # 3. Register from the written check tables; stop here if a fail-level guard is violated.
     register = register_from_checks(written, accounts)
@@ -129,12 +138,23 @@ def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DE
     storage.replace_table(storage.document_columns(register, REGISTER_COMMENTS), f"{root}/leakage_register")
     register = storage.read_current(spark, f"{root}/leakage_register")
 
-    # 4. Scorecard, then the volume and uniqueness audit.
+    # 4. Scorecard.
     storage.replace_table(scorecard_from(written, register, accounts), f"{root}/customer_scorecard")
-    storage.replace_table(volume_uniqueness_audit(spark, source_dir), f"{root}/volume_uniqueness_audit")
     return register
 
 
+def health_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, target: str | None = None,
+                now: str | None = None) -> DataFrame:
+    """Whether the data is fit to act on, per audit family and overall, by the audit of the latest refresh.
+
+    The audit's age is measured against ``now`` (default: the current time).  Without any refresh, one is run.
+    """
+    root = _target(spark, source_dir, target, None, None)
+    if storage.read_current(spark, f"{root}/audit") is None:
+        reconciliation_refresh(spark, source_dir, as_of, target=root)
+    return gate(storage.read_current(spark, f"{root}/audit"), now or _now(), AUDIT_FAMILIES)
+
+
 def event_log_audit(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Latest run's expectation results from the refresh event log, per dataset and expectation."""
     root = _target(spark, source_dir, target, None, None)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from leakguard.operators.expectations import Expectation, expectation_counts, union_all
 from leakguard.sources import storage
 from leakguard.sources.tables import SCHEMAS
+from leakguard.streaming.sources import split_by_schema
 
 DOC_KINDS = ("contract", "invoice", "other")
 DOC_EXPECTATIONS = [Expectation("has_content", "length > 0", "warn")]
@@ -25,6 +26,7 @@ DOC_SCHEMA = T.StructType(
 )
 LINE_TYPES = ("LINE", "ADJUSTMENT")
 QUARANTINE_SCHEMA = T.StructType(list(SCHEMAS["invoice_lines"].fields) + [T.StructField("quarantine_reason", T.StringType(), True)])
+BAD_FILES = "path string, quarantine_reason string"
 EVENT_SCHEMA = T.StructType(list(SCHEMAS["case_events"].fields) + [T.StructField("late", T.BooleanType(), True)])
 LATE_AFTER_HOURS = 24
 
@@ -81,13 +83,23 @@ def quarantine_reason() -> F.Column:
     return F.coalesce(reason, F.when(bad_type, F.lit("line_type not LINE or ADJUSTMENT")))
 
 
-def ingest_invoice_lines(stream: DataFrame, bronze_root: str, quarantine_root: str, checkpoint: str) -> None:
-    """Land accepted invoice lines once per line_id; rows breaking the schema rules go to quarantine."""
-    spark = stream.sparkSession
+def ingest_invoice_lines(files: DataFrame, bronze_root: str, quarantine_root: str, checkpoint: str) -> None:
+    """Land accepted invoice lines once per line_id; rows and whole files that break the schema go to quarantine.
+
+    ``files`` streams the paths of new extracts.  Those with a column of another
+    type are listed in ``<quarantine_root>_files`` and the rest are read.
+    """
+    spark = files.sparkSession
     cols = SCHEMAS["invoice_lines"].fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("quarantine_reason", quarantine_reason()).persist()
+        paths = [row["path"] for row in batch.collect()]  # at most FILES_PER_BATCH
+        good, bad = split_by_schema(spark, paths, SCHEMAS["invoice_lines"]) if paths else ([], [])
+        refused = [(path, "columns do not match the declared schema") for path in bad]
+        storage.write_batch(spark.createDataFrame(refused, BAD_FILES), f"{quarantine_root}_files", batch_id)
+        reader = spark.read.schema(SCHEMAS["invoice_lines"])
+        lines = reader.parquet(*good) if good else spark.createDataFrame([], SCHEMAS["invoice_lines"])
+        tagged = lines.withColumn("quarantine_reason", quarantine_reason()).persist()
         storage.write_batch(tagged.where(F.col("quarantine_reason").isNotNull()), quarantine_root, batch_id)
         seen = storage.read_batches(spark, bronze_root, SCHEMAS["invoice_lines"], before=batch_id).select("line_id")
         accepted = (
@@ -100,7 +112,7 @@ def ingest_invoice_lines(stream: DataFrame, bronze_root: str, quarantine_root: s
         storage.write_batch(accepted, bronze_root, batch_id)
         tagged.unpersist()
 
-    run_available(stream, handle, checkpoint)
+    run_available(files, handle, checkpoint)
 
 
 def land_case_events(stream: DataFrame, bronze_root: str, checkpoint: str) -> None:

@@ -76,6 +76,21 @@ def test_health_gate_states(spark):
     ).withColumn("observed_at", F.to_timestamp("observed_at").cast("timestamp_ntz"))
     got = {r["check_type"]: r["state"] for r in expectations.gate(audit, "2026-01-15 00:00:00").collect()}
     assert got == {"v": "ok", "e": "red", "s": "stale", "m": "red", "overall": "red"}
+    fine = audit.where("check_type = 'v'")
+    got = {r["check_type"]: r["state"] for r in expectations.gate(fine, "2026-01-15 00:00:00", ["v", "other"]).collect()}
+    assert got == {"v": "ok", "other": "unavailable", "overall": "unavailable"}
+    empty = expectations.gate(audit.limit(0), "2026-01-15 00:00:00", ["v"]).collect()
+    assert {r["check_type"]: r["state"] for r in empty} == {"v": "unavailable", "overall": "unavailable"}
+
+
+def test_health_gate_ages_with_the_stored_audit(spark, tmp_path):
+    src, target = data_dir("sf0.001"), str(tmp_path)
+    refresh.reconciliation_refresh(spark, src, target=target, run_at="2026-01-15 06:00:00")
+    soon = {r["check_type"]: r for r in refresh.health_gate(spark, src, target=target, now="2026-01-16 06:00:00").collect()}
+    late = {r["check_type"]: r for r in refresh.health_gate(spark, src, target=target, now="2026-01-20 06:00:00").collect()}
+    assert set(soon) == {*expectations.AUDIT_FAMILIES, "overall"}
+    assert "stale" not in {r["state"] for r in soon.values()}
+    assert {i: "stale" if r["state"] == "ok" else r["state"] for i, r in soon.items()} == {i: r["state"] for i, r in late.items()}
 
 
 def test_expectation_counts_report_fail_level_violations_without_aborting(spark):
