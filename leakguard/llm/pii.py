@@ -5,7 +5,8 @@ their form.  Masking them is not enough where a word beside them (a name, a
 handle) points to the same entity throughout the corpus.  For each word found
 next to an entity the corpus tells how much uncertainty the word leaves about
 which entity is meant, ``-log2 P(entity | word)``.  Words that leave no more
-than ``MOST_BITS_LEFT`` are generalised, those that leave none are removed.
+than ``MOST_BITS_LEFT`` are generalised, those that leave none are removed,
+wherever in the corpus they stand.
 """
 
 from __future__ import annotations
@@ -26,15 +27,16 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,}+"  # from the fi
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-TERM = r"[\p{L}\p{N}_-]++"
-BETWEEN_TERMS = r"[^\p{L}\p{N}_-]++"
+TERM_CHARS = r"\p{L}\p{N}_-"
+TERM = rf"[{TERM_CHARS}]++"
+BETWEEN_TERMS = rf"[^{TERM_CHARS}]++"
 CONTEXT_CHARS = 60
 TERMS_BESIDE = 3
 LEAST_TEXTS = 3
 MOST_BITS_LEFT = 1.0
 
 
-def occurrences(text: Column, pattern: str) -> Column:
+def occurrences(text: Column, pattern: Column | str) -> Column:
     """Array of (start, end, value) of all matches in order, in characters, end exclusive."""
     def place(pieces: Column) -> Column:
         nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
@@ -124,8 +126,20 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.select("doc_id", F.md5(text).alias("digest"), let(entities(text), with_terms).alias("found")))
 
 
+def distinct_terms(text: Column) -> Column:
+    """The words of a text in lower case, each once; parts of e-mail addresses are none."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.split(ascii_lower(outside), BETWEEN_TERMS))
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(digest, text) of each different text whose digest is in the stored table ``wanted``."""
+    texts = docs.select(F.md5(whole_text("text")).alias("digest"), whole_text("text").alias("text"))
+    return only_keys(texts, wanted.select("digest"), "digest").dropDuplicates(["digest"])
+
+
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """(digest, start, end, kind) of each word that gives an entity beside it away.
+    """(term, kind) of each word that gives an entity away, stored.
 
     A word counts if it lies beside the entity in ``LEAST_TEXTS`` different
     texts or more; P(entity | word) is the share of all the word's occurrences
@@ -144,9 +158,29 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     every_term = docs.select(F.explode(F.split(ascii_lower(whole_text("text")), BETWEEN_TERMS)).alias("term"))
     totals = only_keys(every_term, cut_lineage(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_all"))
     bits_left = -F.log2(F.col("n_beside") / F.col("n_all"))
-    telling = pairs.join(totals, "term").withColumn("bits_left", bits_left).where(F.col("bits_left") <= MOST_BITS_LEFT)
-    return beside.join(telling, ["term", "entity"]).select(
-        "digest", "start", "end", F.when(F.col("bits_left") > 0, "generalised").otherwise("removed").alias("kind")
+    telling = pairs.join(totals, "term").groupBy("term").agg(F.min(bits_left).alias("bits_left")).where(F.col("bits_left") <= MOST_BITS_LEFT)
+    return cut_lineage(telling.select("term", F.when(F.col("bits_left") > 0, "generalised").otherwise("removed").alias("kind")))
+
+
+def places_of_terms(telling: DataFrame, docs: DataFrame) -> DataFrame:
+    """(digest, kind, start, end) of every occurrence of the words outside entities, in all texts."""
+    text = whole_text("text")
+    in_texts = docs.select(F.md5(text).alias("digest"), F.explode(distinct_terms(text)).alias("term"))
+    in_texts = only_keys(in_texts, telling.select("term"), "term").distinct().join(telling, "term")
+    per_text = cut_lineage(in_texts.groupBy("digest", "kind").agg(F.array_join(F.collect_list("term"), "|").alias("terms")))
+    # A word has no character with a meaning in patterns; letter case is folded for A-Z only, as in the words.
+    pattern = F.concat(F.lit(rf"(?i)(?<![{TERM_CHARS}])(?:"), F.col("terms"), F.lit(rf")(?![{TERM_CHARS}])"))
+
+    def outside(spans: Column) -> Column:
+        return F.filter(
+            occurrences(F.col("text"), pattern), lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+        )
+
+    return (
+        texts_of(docs, per_text)
+        .join(per_text, "digest")
+        .select("digest", "kind", F.explode(let(entities(F.col("text")), outside)).alias("place"))
+        .select("digest", "kind", "place.start", "place.end")
     )
 
 
@@ -156,8 +190,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A null text has neither.  Equal texts get equal spans, whatever their ids.
     """
     found = find_entities(docs)
-    telling = disclosing_terms(found, docs)
-    by_text = telling.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("terms"))
+    places = places_of_terms(disclosing_terms(found, docs), docs)
+    by_text = places.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("terms"))
     bare = F.transform("found", lambda f: F.struct(f["span"]["kind"].alias("kind"), f["span"]["start"].alias("start"), f["span"]["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return found.join(cut_lineage(by_text), "digest", "left").select(

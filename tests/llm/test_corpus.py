@@ -188,6 +188,18 @@ def test_personal_data_and_the_words_that_give_it_away(spark, empty):
     assert pii.personal_data_listing(empty).count() == 0
 
 
+def test_a_telling_word_is_marked_in_every_text(spark):
+    # Addresses and names are made up for this test.
+    texts = [f"Call Zorkblatt at zed@mail.example {i}" for i in range(3)]
+    texts += ["Seen: ZORKBLATT, and zorkblatt again", "no Zorkblatts but Zorkblatt", "call at noon", "at a call"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    listed = {r["doc_id"]: r["spans"] for r in pii.personal_data_listing(table).collect()}
+    assert "generalised:5:14" in listed[0]
+    assert listed[3] == "generalised:6:15,generalised:21:30"
+    clean = [r["text"] for r in pii.sanitise(table).collect()]
+    assert not any(re.search(r"zorkblatt\b", text, re.IGNORECASE) for text in clean)
+
+
 def test_quality_measures(docs, rows, empty):
     listed = {r["doc_id"]: r for r in quality.quality_listing(docs).collect()}
     for i, text, *_ in rows:
