@@ -1,12 +1,12 @@
 """Find personal data, and the words that give it away, and take both out of a text.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their form.  Masking them is not enough where a word beside them (a name, a
-handle) points to the same entity throughout the corpus.  For each word found
-next to an entity the corpus tells how much uncertainty the word leaves about
-which entity is meant, ``-log2 P(entity | word)``.  Words that leave no more
-than ``MOST_BITS_LEFT`` are generalised, those that leave none are removed,
-wherever in the corpus they stand.
+their form.  Masking them is not enough where a word near them (a name, a handle)
+points to the same entity throughout the corpus.  For each word found in one
+paragraph with an entity the corpus tells how much uncertainty the word leaves
+about which entity is meant, ``-log2 P(entity | word)``.  Words that leave no
+more than ``MOST_BITS_LEFT`` are generalised, those that leave none are
+removed, wherever in the corpus they stand.
 """
 
 from __future__ import annotations
@@ -28,10 +28,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 TERM_CHARS = r"\p{L}\p{N}_-"
-TERM = rf"[{TERM_CHARS}]++"
 BETWEEN_TERMS = rf"[^{TERM_CHARS}]++"
-CONTEXT_CHARS = 60
-TERMS_BESIDE = 3
+PARAGRAPH_END = r"\n[\x20\t\r]*+\n"
 LEAST_TEXTS = 3
 MOST_BITS_LEFT = 1.0
 
@@ -92,73 +90,65 @@ def entities(text: Column) -> Column:
     return F.concat(*[of_kind(*each) for each in KINDS])
 
 
-def terms_beside(text: Column, span: Column) -> Column:
-    """The words next to a span as (term, start, end): whole words with a letter, a few on either side."""
-    before_from = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    before = F.substring(text, before_from + 1, span["start"] - before_from)
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-
-    def at(words: Column, shift: Column) -> Column:
-        return F.transform(
-            words, lambda w: F.struct(ascii_lower(w["value"]).alias("term"), (w["start"] + shift).alias("start"), (w["end"] + shift).alias("end"))
-        )
-
-    left = F.filter(occurrences(before, TERM), lambda w: (w["start"] > 0) | (before_from == 0))
-    right = F.filter(occurrences(after, TERM), lambda w: w["end"] < CONTEXT_CHARS)
-    near = F.concat(
-        at(F.slice(F.reverse(left), 1, TERMS_BESIDE), before_from), at(F.slice(right, 1, TERMS_BESIDE), span["end"])
-    )
-    return F.filter(near, lambda w: w["term"].rlike(r"\p{L}"))
+def distinct_terms(text: Column) -> Column:
+    """The words of a text in lower case, each once; parts of e-mail addresses are none."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.split(ascii_lower(outside), BETWEEN_TERMS))
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """doc_id, a digest of the text, and its entities with the words beside each, stored."""
+    """doc_id, a digest of the text, and its entities, stored."""
     text = whole_text("text")
+    return cut_lineage(docs.select("doc_id", F.md5(text).alias("digest"), entities(text).alias("found")))
 
-    def with_terms(spans: Column) -> Column:
-        def overlaps(word: Column) -> Column:
-            return F.exists(spans, lambda s: (s["start"] < word["end"]) & (word["start"] < s["end"]))
 
-        return F.transform(
-            spans, lambda s: F.struct(s.alias("span"), F.filter(terms_beside(text, s), lambda w: ~overlaps(w)).alias("terms"))
-        )
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(digest, text) of each different text whose digest is in the stored table ``wanted``."""
+    texts = docs.select(F.md5(whole_text("text")).alias("digest"), whole_text("text").alias("text"))
+    return only_keys(texts, wanted.select("digest"), "digest").dropDuplicates(["digest"])
 
-    return cut_lineage(docs.select("doc_id", F.md5(text).alias("digest"), let(entities(text), with_terms).alias("found")))
 
+def values(spans: Column) -> Column:
+    return F.array_distinct(F.transform(spans, lambda s: s["value"]))
 
-def distinct_terms(text: Column) -> Column:
-    """The words of a text in lower case, each once; parts of e-mail addresses are none."""
-    outside = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
-    return F.array_distinct(F.split(ascii_lower(outside), BETWEEN_TERMS))
 
+def terms_with_entities(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """(term, entity, n_with): in how many documents the word shares a paragraph with the entity, stored.
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(digest, text) of each different text whose digest is in the stored table ``wanted``."""
-    texts = docs.select(F.md5(whole_text("text")).alias("digest"), whole_text("text").alias("text"))
-    return only_keys(texts, wanted.select("digest"), "digest").dropDuplicates(["digest"])
+    Only pairs that ``LEAST_TEXTS`` different texts have are listed, so texts
+    without an entity that recurs as often are not looked at.
+    """
+    held = found.select("digest", F.explode(values(F.col("found"))).alias("entity"))
+    held = cut_lineage(held.groupBy("digest", "entity").agg(F.count(F.lit(1)).alias("copies")))
+    recurring = cut_lineage(held.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS).select("entity"))
+    per_text = cut_lineage(
+        only_keys(held, recurring, "entity").groupBy("digest").agg(F.max("copies").alias("copies"), F.collect_set("entity").alias("recurring"))
+    )
+    # No entity reaches over the end of a line, so a paragraph has the same ones alone as within its text.
+    paragraphs = texts_of(docs, per_text).join(per_text, "digest").select(
+        "digest", "copies", "recurring", F.explode(F.split("text", PARAGRAPH_END)).alias("text")
+    )
+    pairs = (
+        paragraphs.select("digest", "copies", "text", F.explode(F.array_intersect(values(entities(F.col("text"))), "recurring")).alias("entity"))
+        .select("digest", "copies", "entity", F.explode(distinct_terms(F.col("text"))).alias("term"))
+        .where(F.col("term").rlike(r"\p{L}"))
+        .distinct()
+    )
+    counted = pairs.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("n_texts"), F.sum("copies").alias("n_with"))
+    return cut_lineage(counted.where(F.col("n_texts") >= LEAST_TEXTS).select("term", "entity", "n_with"))
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """(term, kind) of each word that gives an entity away, stored.
 
-    A word counts if it lies beside the entity in ``LEAST_TEXTS`` different
-    texts or more; P(entity | word) is the share of all the word's occurrences
-    in the corpus that do.
+    P(entity | word) is the share of all documents with the word in which it
+    shares a paragraph with the entity.
     """
-    beside = (
-        found.select("digest", F.explode("found").alias("f"))
-        .select("digest", F.col("f.span.value").alias("entity"), F.explode("f.terms").alias("t"))
-        .select("digest", "entity", "t.*")
-    )
-    pairs = cut_lineage(
-        beside.groupBy("term", "entity")
-        .agg(F.count(F.lit(1)).alias("n_beside"), F.count_distinct("digest").alias("n_texts"))
-        .where(F.col("n_texts") >= LEAST_TEXTS)
-    )
-    every_term = docs.select(F.explode(F.split(ascii_lower(whole_text("text")), BETWEEN_TERMS)).alias("term"))
+    pairs = terms_with_entities(found, docs)
+    every_term = docs.select(F.explode(distinct_terms(whole_text("text"))).alias("term"))
     totals = only_keys(every_term, cut_lineage(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_all"))
-    bits_left = -F.log2(F.col("n_beside") / F.col("n_all"))
-    telling = pairs.join(totals, "term").groupBy("term").agg(F.min(bits_left).alias("bits_left")).where(F.col("bits_left") <= MOST_BITS_LEFT)
+    bits_left = -F.log2(F.max("n_with") / F.first("n_all"))
+    telling = pairs.join(totals, "term").groupBy("term").agg(bits_left.alias("bits_left")).where(F.col("bits_left") <= MOST_BITS_LEFT)
     return cut_lineage(telling.select("term", F.when(F.col("bits_left") > 0, "generalised").otherwise("removed").alias("kind")))
 
 
@@ -192,7 +182,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = find_entities(docs)
     places = places_of_terms(disclosing_terms(found, docs), docs)
     by_text = places.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("terms"))
-    bare = F.transform("found", lambda f: F.struct(f["span"]["kind"].alias("kind"), f["span"]["start"].alias("start"), f["span"]["end"].alias("end")))
+    bare = F.transform("found", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return found.join(cut_lineage(by_text), "digest", "left").select(
         "doc_id", "digest", bare.alias("entities"), F.coalesce("terms", none).alias("terms")

@@ -200,6 +200,16 @@ def test_a_telling_word_is_marked_in_every_text(spark):
     assert not any(re.search(r"zorkblatt\b", text, re.IGNORECASE) for text in clean)
 
 
+def test_a_name_far_from_the_address_in_its_signature_counts(spark):
+    # Addresses and names are made up for this test.
+    signature = "Zorkblatt Quux\nHead of the department for sales and service 24 7\nSome Firm of Long Name, 12 Main Street, Town\nzed@mail.example"
+    texts = [f"Hello {i}\n\n{signature}" for i in range(3)] + ["Hello department", "Hello all"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    listed = {r["doc_id"]: r["spans"].split(",") for r in pii.personal_data_listing(table).collect()}
+    assert "removed:9:18" in listed[0]
+    assert listed[4] == [""]
+
+
 def test_quality_measures(docs, rows, empty):
     listed = {r["doc_id"]: r for r in quality.quality_listing(docs).collect()}
     for i, text, *_ in rows:
