@@ -148,23 +148,43 @@ def proactive_scan_run(spark: SparkSession, source_dir: str, location: str | Non
     """
     import hashlib
 
+    from leakguard.plans.cases.queries import case_outcome_rates, open_exception_kpis
+    from leakguard.plans.checks.contracts import rate_drift
     from leakguard.plans.checks.receivables import collections_queue
+    from leakguard.plans.documents.compliance import contract_compliance_scan
+    from leakguard.plans.register.lineage import unattributed_exceptions
     from leakguard.plans.register.register import leakage_register
-    from leakguard.plans.triage.decisions import analyst_routing, recovery_action_plan
-    from leakguard.plans.triage.priority import triage_priority
+    from leakguard.plans.register.scorecard import customer_scorecard
+    from leakguard.plans.register.serving import register_kpis, rootcause_breakdown
+    from leakguard.plans.triage import decisions
+    from leakguard.plans.triage.priority import priority_distribution, triage_priority
     from leakguard.sources import storage
 
     root = location or storage.work_location(
         spark, "proactive", hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12])
     phases = [
-        ("1-reconcile", [("leakage_register", lambda: leakage_register(spark, source_dir, as_of))]),
-        ("2-prioritise", [("triage_priority", lambda: triage_priority(spark, source_dir, as_of))]),
+        ("1-reconcile", [("leakage_register", lambda: leakage_register(spark, source_dir, as_of)),
+                         ("customer_scorecard", lambda: customer_scorecard(spark, source_dir, as_of)),
+                         ("unattributed_exceptions", lambda: unattributed_exceptions(spark, source_dir, as_of))]),
+        ("2-prioritise", [("triage_priority", lambda: triage_priority(spark, source_dir, as_of)),
+                          ("priority_distribution", lambda: priority_distribution(spark, source_dir, as_of)),
+                          ("hypothesis_confidence", lambda: decisions.hypothesis_confidence(spark, source_dir, as_of)),
+                          ("adaptive_triage", lambda: decisions.adaptive_triage(spark, source_dir, as_of))]),
         ("3-detect", [("emerging_leakage", lambda: emerging_leakage(spark, source_dir, as_of=as_of)),
-                      ("leakage_alerts", lambda: leakage_alerts(spark, source_dir, as_of=as_of))]),
-        ("4-scan", [("risk_scan", lambda: risk_scan(spark, source_dir, as_of=as_of))]),
-        ("5-plan", [("recovery_action_plan", lambda: recovery_action_plan(spark, source_dir, as_of=as_of)),
+                      ("leakage_alerts", lambda: leakage_alerts(spark, source_dir, as_of=as_of)),
+                      ("rate_drift", lambda: rate_drift(spark, source_dir))]),
+        ("4-scan", [("risk_scan", lambda: risk_scan(spark, source_dir, as_of=as_of)),
+                    ("contract_compliance_scan", lambda: contract_compliance_scan(spark, source_dir)),
+                    ("rootcause_breakdown", lambda: rootcause_breakdown(spark, source_dir, as_of=as_of)),
+                    ("register_kpis", lambda: register_kpis(spark, source_dir, as_of))]),
+        ("5-plan", [("investigation_path", lambda: decisions.investigation_path(spark, source_dir, as_of)),
+                    ("recovery_recommendation", lambda: decisions.recovery_recommendation(spark, source_dir, as_of)),
+                    ("recovery_action_plan",
+                     lambda: decisions.recovery_action_plan(spark, source_dir, max_customers=None, as_of=as_of)),
                     ("collections_queue", lambda: collections_queue(spark, source_dir, as_of))]),
-        ("6-route", [("analyst_routing", lambda: analyst_routing(spark, source_dir, as_of))]),
+        ("6-route", [("analyst_routing", lambda: decisions.analyst_routing(spark, source_dir, as_of)),
+                     ("case_outcome_rates", lambda: case_outcome_rates(spark, source_dir)),
+                     ("open_exception_kpis", lambda: open_exception_kpis(spark, source_dir, as_of))]),
     ]
     summary = []
     for phase, steps in phases:

@@ -42,6 +42,15 @@ def test_per_account_forecast_grain(spark):
     assert out.where(F.col("forecast_lower_bound") < 0).count() == 0
 
 
+def test_daily_run_stores_the_plan_of_every_customer(spark, tmp_path):
+    src = data_dir("sf0.001")
+    run = {r["function"]: r for r in proactive.proactive_scan_run(spark, src, location=str(tmp_path)).collect()}
+    customers = decisions.recovery_recommendation(spark, src).select("customer_id").dropna().distinct().count()
+    assert customers > 25
+    assert run["recovery_action_plan"]["stored_rows"] == customers
+    assert {"rate_drift", "contract_compliance_scan", "unattributed_exceptions", "adaptive_triage", "investigation_path"} <= set(run)
+
+
 def test_alerts_and_scan_domains(spark):
     src = data_dir("sf0.001")
     alerts = proactive.leakage_alerts(spark, src, floor=100.0).collect()
