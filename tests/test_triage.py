@@ -53,6 +53,14 @@ def test_global_row_number_with_many_partitions_and_other_columns(spark):
     assert tuple(row) == (200_000, 1, 200_000)
 
 
+def test_exceptions_stay_in_the_queue_while_nobody_has_a_case(spark, monkeypatch):
+    src = data_dir("sf0.001")
+    none = decisions.case_lifecycle_fold(spark, src).limit(0)
+    monkeypatch.setattr(decisions, "case_lifecycle_fold", lambda *_: none)
+    routed = decisions.analyst_routing(spark, src)
+    assert routed.where("analyst is null").count() == decisions.exception_identity(spark, src).count() > 0
+
+
 def test_routing_fills_free_capacity_evenly(spark):
     src = data_dir("sf0.01")
     routed = decisions.analyst_routing(spark, src).groupBy("check_type", "analyst").count().collect()
