@@ -1,13 +1,15 @@
-"""Cut a corpus into shards of near equal bytes, equal texts together.
+"""Cut a corpus into shards of near equal bytes, equal texts together where they fit.
 
 Texts are hashed into a fixed number of ordered buckets, so equal texts share
-a bucket.  A shard is a run of whole buckets.  The smallest capacity with
+a bucket.  Copies that together are large beside an even share of the bytes
+would make one shard larger than the others; they are dealt out over all
+buckets by doc_id instead.  A shard is a run of whole buckets.  The smallest capacity with
 which a given number of shards holds all buckets is found by binary search;
 whether a capacity suffices is checked by filling shards greedily.  The table
 is then cut there, each cut as close to an even share as that capacity allows.
 
 Only the sizes of the buckets, 65,536 numbers for a corpus of any size, leave
-the cluster.  A bucket holds 1/65,536 of the texts, so what it adds to a
+the cluster, and the hashes of the few texts dealt out.  A bucket holds 1/65,536 of the texts, so what it adds to a
 shard is negligible beside the shard, unless one text alone is larger.
 """
 
@@ -25,6 +27,7 @@ from leakguard.llm.text import whole_text
 from leakguard.operators.materialize import cut_lineage
 
 BUCKET_BITS = 16
+COPIES_PER_SHARE = 8  # equal texts stay together if so many such groups fit into an even share
 
 
 def stored_size(text: str = "text") -> Column:
@@ -32,8 +35,37 @@ def stored_size(text: str = "text") -> Column:
     return (F.octet_length(whole_text(text)) + 1).cast("long")
 
 
-def text_bucket(text: str = "text") -> Column:
-    return F.shiftrightunsigned(F.xxhash64(whole_text(text)), 64 - BUCKET_BITS)
+def text_bucket(text: str = "text", dealt_out: Sequence[int] = ()) -> Column:
+    """Bucket of the text's hash; for hashes in ``dealt_out``, that of a hash of text and doc_id."""
+    own = F.xxhash64(whole_text(text))
+    if dealt_out:
+        own = F.when(own.isin(*dealt_out), F.xxhash64(whole_text(text), "doc_id")).otherwise(own)
+    return F.shiftrightunsigned(own, 64 - BUCKET_BITS).cast("int")
+
+
+def bucket_sizes(docs: DataFrame, text: str, dealt_out: Sequence[int] = ()) -> list[int]:
+    measured = docs.select(text_bucket(text, dealt_out).alias("bucket"), stored_size(text).alias("size"))
+    sizes = [0] * (1 << BUCKET_BITS)
+    for bucket, size in measured.groupBy("bucket").agg(F.sum("size")).collect():  # one row a bucket at most
+        sizes[bucket] = size
+    return sizes
+
+
+def large_groups(docs: DataFrame, text: str, sizes: Sequence[int], shards: int) -> list[int]:
+    """Hashes of the texts whose copies together exceed an even share's ``COPIES_PER_SHARE``-th part.
+
+    There are fewer than ``shards * COPIES_PER_SHARE`` of them, whatever the table's size.
+    """
+    most = sum(sizes) / (shards * COPIES_PER_SHARE)
+    large = [bucket for bucket, size in enumerate(sizes) if size > most]
+    if not large:
+        return []
+    groups = (
+        docs.where(text_bucket(text).isin(*large))
+        .groupBy(F.xxhash64(whole_text(text)).alias("hash"))
+        .agg(F.sum(stored_size(text)).alias("size"), F.count(F.lit(1)).alias("copies"))
+    )
+    return [row["hash"] for row in groups.where((F.col("size") > most) & (F.col("copies") > 1)).collect()]
 
 
 def shards_needed(ends: Sequence[int], capacity: int) -> int:
@@ -79,18 +111,19 @@ def cut_points(sizes: Sequence[int], shards: int) -> list[int]:
 def assign_shards(docs: DataFrame, shards: int, text: str = "text", name: str = "shard") -> DataFrame:
     """Add the shard (0 .. ``shards`` - 1) of every row, without moving any row.
 
-    A null text counts as an empty one.  Repeated texts share a shard, so a
-    text whose copies exceed an even share makes its shard larger.  An empty
-    table gives an empty table; a column called ``name`` is replaced.
+    A null text counts as an empty one.  Equal texts share a shard unless their
+    copies are large beside it (see ``COPIES_PER_SHARE``); those are spread by
+    doc_id.  An empty table gives an empty table; a column called ``name`` is
+    replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    measured = docs.select(text_bucket(text).cast("int").alias("bucket"), stored_size(text).alias("size"))
-    sizes = [0] * (1 << BUCKET_BITS)
-    for bucket, size in measured.groupBy("bucket").agg(F.sum("size")).collect():  # one row a bucket at most
-        sizes[bucket] = size
+    sizes = bucket_sizes(docs, text)
+    dealt_out = large_groups(docs, text, sizes, shards)
+    if dealt_out:
+        sizes = bucket_sizes(docs, text, dealt_out)
     cuts = F.lit(cut_points(sizes, shards)).cast("array<int>")
-    bucket = text_bucket(text).cast("int")
+    bucket = text_bucket(text, dealt_out)
     return docs.withColumn(name, F.size(F.filter(cuts, lambda cut: cut <= bucket)))
 
 

@@ -94,6 +94,19 @@ def test_shards_hold_equal_texts_together_without_gaps(docs, rows, empty):
     assert sharding.shard_listing(empty, 4).count() == 0
 
 
+def test_copies_too_large_for_a_shard_are_spread(spark):
+    rng = random.Random(3)
+    texts = ["the same text again " * 5] * 400 + [sentence(rng, 20) for _ in range(800)] + ["a pair"] * 2
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes, pair = Counter(), set()
+    for r in sharding.shard_listing(table, 8).collect():
+        sizes[r["shard"]] += r["size"]
+        if texts[r["doc_id"]] == "a pair":
+            pair.add(r["shard"])
+    assert max(sizes.values()) < 1.1 * sum(sizes.values()) / 8
+    assert len(pair) == 1
+
+
 def test_exact_copies_keep_the_largest_id_and_the_index_remembers(spark, docs, rows, empty):
     index = exact_dedup.new_index(spark)
     groups = defaultdict(list)
