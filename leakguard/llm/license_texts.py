@@ -1,4 +1,9 @@
-"""Known licences: full texts and one-line notices, by SPDX id."""
+"""Known licences: full texts and one-line notices, by SPDX id.
+
+Long texts are files of the package, ``full_texts/<id>.txt``.
+"""
+
+from pathlib import Path
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -91,11 +96,24 @@ LICENSE_NAMES = {
 }
 
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence; many copies leave it out
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(licence, text) for every text file, and for its terms alone where an appendix follows them."""
+    found = []
+    for path in sorted((Path(__file__).resolve().parent / "full_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(path.stem, text)] + [(path.stem, terms), (path.stem, terms + end)] * bool(end)
+    return found
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(licence, text) for every full text and every notice."""
-    full = [(license_id, text) for license_id, texts in FULL_TEXTS.items() for text in texts]
+    full = [(license_id, text) for license_id, texts in FULL_TEXTS.items() for text in texts] + long_texts()
     notices = [
         (license_id, form.format(name=name)) for license_id, names in LICENSE_NAMES.items() for name in names for form in NOTICE_FORMS
     ]
-    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in sorted({*FULL_TEXTS, *LICENSE_NAMES})]
+    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in sorted({*LICENSE_NAMES, *(known for known, _ in full)})]
     return full + notices + tags

@@ -22,7 +22,7 @@ from leakguard.llm import (
     quality,
     sharding,
 )
-from leakguard.llm.license_texts import FULL_TEXTS
+from leakguard.llm.license_texts import FULL_TEXTS, long_texts
 from leakguard.session import local_session
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, size string"
@@ -272,6 +272,14 @@ def test_licenses_by_canonical_form(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_whole_texts_of_long_licenses(spark):
+    texts = dict(long_texts())
+    apache = texts["Apache-2.0"]
+    rows = [(k, texts[k].upper()) for k in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0")] + [("Apache-2.0", apache)]
+    table = spark.createDataFrame(rows, "doc_id string, text string")
+    assert {r["doc_id"]: r["license_id"] for r in licenses.find_licenses(table).collect()} == {k: k for k, _ in rows}
+
+
 def test_page_layout():
     page = """<head><title>t</title></head><h1>Head &amp; co</h1><p>One<p>Two <b>bold</b><br>next
       <ul><li>a<li>b<ol><li>c<li>d</ol></ul><table><tr><th>Name<th>Age<tr><td>Bo<td>12</table>
