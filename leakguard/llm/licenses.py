@@ -30,12 +30,22 @@ EQUIVALENT = (
     ("https", "http"),
 )
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\t\x0b\x0c\r ‐‑–—‘’“”©"
-COPYRIGHT_LINE = r"(?m)^ *(?:copyright|c) (?:c )?(?:[0-9]{4}|by |the |year|yyyy)[^\n]*$|^ *all rights reserved *$"
+# Words after "copyright" with which licence sentences go on where a line happens to begin there.
+NO_HOLDER = (
+    "also|and|are|disclaimers?|doctrines|if|in|interests?|is|laws?|licenses?|licences?|like|lines?|holders?|notices?|of|on|or|owners?|"
+    "ownership|patent|permissions?|resulting|statements?|those|to|treaty|treaties"
+)
+# A lone "(c)" may also be the third item of a list, so without a year the line must be short and end its paragraph.
+COPYRIGHT_LINE = (
+    r"(?m)^ *(?:copyright|c) (?:c )?(?:[0-9]{4}|by |the |year|yyyy)[^\n]*$|^ *all rights reserved *$"
+    rf"|^ *copyright (?:c |(?!(?:{NO_HOLDER})\b))[^\n]{{1,100}}$"
+    r"|^ *c [^\n]{1,60}$(?=\n *(?:\n|copyright |c |all rights )|\z)"
+)
 
 
 def canonical(text: Column) -> Column:
     """Canonical form with line ends kept: lines hold words with one space between them."""
-    plain = F.translate(ascii_lower(text), PUNCTUATION, " " * len(PUNCTUATION))
+    plain = F.translate(F.replace(ascii_lower(text), F.lit("©"), F.lit("c ")), PUNCTUATION, " " * len(PUNCTUATION))
     spaced = F.regexp_replace(plain, " {2,}", " ")
     rights = spaced.contains("copyright") | spaced.contains("rights reserved")
     unsigned = F.when(rights, F.regexp_replace(spaced, COPYRIGHT_LINE, "")).otherwise(spaced)

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -280,6 +281,18 @@ def test_whole_texts_of_long_licenses(spark):
     assert {r["doc_id"]: r["license_id"] for r in licenses.find_licenses(table).collect()} == {k: k for k, _ in rows}
 
 
+def test_copyright_lines_go_whatever_the_holder(spark):
+    # The holders are made up for this test.
+    mit = FULL_TEXTS["MIT"][2]
+    heads = ["Copyright (c) Some Corporation.", "Copyright Some.js contributors. All rights reserved.", "(c) Some Firm", "© Some Firm\n© 2020 Other"]
+    texts = [f"{head}\n\n{mit}" for head in heads]
+    texts += ["\n\n".join(textwrap.fill(part, width) for part in mit.split("\n\n")) for width in range(30, 100)]
+    texts += ["\n\n".join(textwrap.fill(part, width) for part in FULL_TEXTS["BSD-3-Clause"][1].split("\n\n")) for width in range(30, 100)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["license_id"] for r in licenses.find_licenses(table).orderBy("doc_id").collect()]
+    assert found == ["MIT"] * 74 + ["BSD-3-Clause"] * 70
+
+
 def test_page_layout():
     page = """<head><title>t</title></head><h1>Head &amp; co</h1><p>One<p>Two <b>bold</b><br>next
       <ul><li>a<li>b<ol><li>c<li>d</ol></ul><table><tr><th>Name<th>Age<tr><td>Bo<td>12</table>
