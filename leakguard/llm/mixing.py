@@ -70,7 +70,7 @@ def position_of(share: Column, ramp: Column) -> Column:
 
 
 def plan_mix(docs: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target, and ``uses``.
+    """One row per document: doc_id, source, digest of the text, size, source_size, target, and ``uses``.
 
     ``uses`` lists each time the mix takes the document: (copy, words,
     position).  A source's documents are taken in a fixed pseudo-random order,
@@ -84,12 +84,13 @@ def plan_mix(docs: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
             "source",
             # One key for each source, not null, with the null source apart from an empty one.
             F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
+            F.md5(whole_text("text")).alias("digest"),
             word_count(whole_text("text")).alias("size"),
         )
     )
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
     targets = cut_lineage(source_targets(sources, most_copies))
-    placed = running_total(sized, "key", "size", ["doc_id", "size"], "before")
+    placed = running_total(sized, "key", "size", ["doc_id", "size", "digest"], "before")
     placed = join_per_key(cut_lineage(placed), targets, "key", "n_docs")
 
     def use(copy: Column) -> Column:
@@ -103,7 +104,7 @@ def plan_mix(docs: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
 
     copies = F.transform(F.sequence(F.lit(0), F.lit(most_copies - 1)), use)
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", F.filter(copies, lambda u: u["words"] > 0).alias("uses")
+        "doc_id", "source", "digest", "size", "source_size", "target", F.filter(copies, lambda u: u["words"] > 0).alias("uses")
     )
 
 
@@ -124,16 +125,26 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: whole documents in training order, repeated as often as the mix takes them.
 
     A use of less than half of a document is left out, so the end of a
-    source's target rounds to whole documents.  Columns are unchanged; rows
-    that share a doc_id are used as often as their texts' places say, in any
-    order.  An empty table, or one without words, gives no rows.
+    source's target rounds to whole documents.  Columns are unchanged.  Rows
+    are told apart by doc_id, which may be null, source and text; where all
+    three are equal, one row stands for the others.  An empty table, or one
+    without words, gives no rows.
     """
+    planned = cut_lineage(plan_mix(docs).select("doc_id", "source", "digest", "size", "uses"))
+    digest, position = free_name(docs, "_digest"), free_name(docs, "_position")
+    rows = docs.withColumn(digest, F.md5(whole_text("text")))
+    if planned.count() > planned.select("doc_id", "source", "digest").distinct().count():
+        rows = rows.dropDuplicates(["doc_id", "source", digest])
     wanted = (
-        plan_mix(docs)
-        .select("doc_id", "size", F.explode("uses").alias("use"))
+        planned.select("doc_id", "source", "digest", "size", F.explode("uses").alias("use"))
         .where(F.col("use.words") * 2 >= F.col("size"))
-        .select("doc_id", F.col("use.position").alias("position"))
+        .select(
+            F.col("doc_id").alias("wanted_id"), F.col("source").alias("wanted_source"), F.col("digest").alias("wanted_digest"), F.col("use.position").alias(position)
+        )
+    )
+    same = (
+        rows["doc_id"].eqNullSafe(wanted["wanted_id"])
+        & rows["source"].eqNullSafe(wanted["wanted_source"])
+        & (rows[digest] == wanted["wanted_digest"])
     )
-    position = free_name(docs, "_position")
-    wanted = cut_lineage(wanted).withColumnRenamed("position", position)
-    return docs.join(wanted, "doc_id").select(*docs.columns, position).sort(position).drop(position)
+    return rows.join(wanted, same).select(*[rows[c] for c in docs.columns], wanted[position]).sort(position).drop(position)

@@ -28,6 +28,7 @@ from leakguard.llm.keyed import join_per_key, only_keys, without_keys
 from leakguard.llm.stored import stored
 from leakguard.llm.text import ascii_lower, free_name, let, whole_text, words
 from leakguard.operators.materialize import cut_lineage
+from leakguard.operators.ranking import global_row_number
 
 WORDS_PER_SHINGLE = 5
 LEAST_SHARED_PCT = 75
@@ -165,7 +166,22 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each component, all columns unchanged; rows without a doc_id stay."""
-    named = near_duplicate_components(docs.where("doc_id is not null"))
-    dropped = cut_lineage(named.where("component_id <> doc_id").select(F.col("doc_id").alias(free_name(docs, "_dropped"))))
-    return without_keys(docs, dropped, docs["doc_id"] == dropped[dropped.columns[0]])
+    """The document with the smallest doc_id of each component, all columns unchanged; rows without a doc_id stay.
+
+    Different texts that share a doc_id are different documents here.
+    """
+    digest = F.md5(whole_text("text"))
+    named = docs.where("doc_id is not null")
+    texts = cut_lineage(named.select("doc_id", digest.alias("digest")).distinct())
+    gone_id, gone_digest = free_name(docs, "_gone_id"), free_name(docs, "_gone_digest")
+    if texts.count() == texts.select("doc_id").distinct().count():
+        found = near_duplicate_components(named)
+        gone = cut_lineage(found.where("component_id <> doc_id").select(F.col("doc_id").alias(gone_id)))
+        return without_keys(docs, gone, docs["doc_id"] == gone[gone_id])
+    numbered = global_row_number(texts, [F.col("doc_id").asc(), F.col("digest").asc()], name="number")
+    numbered = cut_lineage(numbered.select(F.col("doc_id").alias(gone_id), F.col("digest").alias(gone_digest), "number"))
+    renamed = named.join(numbered, (named["doc_id"] == numbered[gone_id]) & (digest == numbered[gone_digest]))
+    found = near_duplicate_components(stored(renamed.select(F.col("number").alias("doc_id"), "text")))
+    found = found.where("component_id <> doc_id").select(F.col("doc_id").alias("number"))
+    gone = cut_lineage(numbered.join(found, "number", "left_semi").select(gone_id, gone_digest))
+    return without_keys(docs, gone, (docs["doc_id"] == gone[gone_id]) & (digest == gone[gone_digest]))

@@ -153,6 +153,17 @@ def test_mix_meets_every_target(docs, rows, empty):
     assert mixed.columns == docs.columns and mixed.count() > 0
 
 
+def test_mix_and_near_copies_tell_texts_with_one_id_apart(spark):
+    rng = random.Random(9)
+    base = sentence(rng, 200)
+    rows = [(0, base), (1, base + " end"), (1, sentence(rng, 150)), (1, sentence(rng, 150)), (None, sentence(rng, 150)), (None, sentence(rng, 150))]
+    table = spark.createDataFrame([(i, text, "one") for i, text in rows], "doc_id long, text string, source string")
+    left = near_duplicates.drop_near_copies(table)
+    assert sorted(r["text"] for r in left.collect()) == sorted(text for k, (_, text) in enumerate(rows) if k != 1)
+    assert Counter(r["text"] for r in mixing.mixed_documents(table).collect()) == Counter(text for _, text in rows)
+    assert mixing.mixed_documents(table.unionByName(table)).count() == 2 * len(rows)
+
+
 def test_repeated_passages_go_byte_by_byte(docs, rows, empty, monkeypatch):
     seen = Counter()
     for _, text, *_ in rows:
