@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leakguard.llm import (
     exact_dedup,
     html_text,
+    infilling,
     licenses,
     mixing,
     near_duplicates,
@@ -15,6 +16,7 @@ from leakguard.llm import (
     pii,
     quality,
     sharding,
+    whitening,
 )
 
 SHARDS = 16
@@ -72,3 +74,13 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence that a document is, and those its lines name."""
     return licenses.find_licenses(documents(spark, source_dir))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most, at equal variance."""
+    return whitening.whitening_listing(spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet"))
+
+
+def infilling_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, and restored from that."""
+    return infilling.infilling_listing(documents(spark, source_dir))
