@@ -15,9 +15,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINTER = "_CURRENT"
+CHANGED_IN = "_changed_in"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -111,6 +113,43 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     return df
 
 
+def write_changes(df: DataFrame, root: str, batch_id: int, keys: list[str], whole_every: int = 20) -> None:
+    """Write the present rows of the keys that a micro-batch changed; ``df`` has one row per key.
+
+    Every ``whole_every`` batches the rows of all keys are written together, so
+    readers never have more folders than that to look through.  A replayed
+    batch writes the same rows again.
+    """
+    if batch_id % whole_every == whole_every - 1:
+        df = latest_per_key(_changes(df.sparkSession, root, df.schema, before=batch_id).unionByName(df.withColumn(CHANGED_IN, F.lit(batch_id).cast("long"))), keys)
+        df.write.mode("overwrite").parquet(f"{root}/whole={batch_id}")
+    else:
+        df.write.mode("overwrite").parquet(f"{root}/changed={batch_id}")
+
+
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, CHANGED_IN)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), CHANGED_IN).alias("latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"latest.{c}").alias(c) for c in rows.columns if c != CHANGED_IN])
+
+
+def _changes(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All rows since the last time that all keys were written, each with the batch that wrote it."""
+    done = [c.split("=") for c in list_children(spark, root) if "=" in c and exists(spark, f"{root}/{c}/_SUCCESS")]
+    written = sorted((int(n), kind) for kind, n in done if before is None or int(n) < before)
+    first = max((n for n, kind in written if kind == "whole"), default=-1)
+    rows = spark.createDataFrame([], schema).withColumn(CHANGED_IN, F.lit(0).cast("long"))
+    for n, kind in written:
+        if n >= first:
+            rows = rows.unionByName(spark.read.schema(schema).parquet(f"{root}/{kind}={n}").withColumn(CHANGED_IN, F.lit(n).cast("long")))
+    return rows
+
+
+def read_changes(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The present row of every key written by ``write_changes``."""
+    return latest_per_key(_changes(spark, root, schema), keys)
+
+
 def latest_version_before(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
     """The newest ``v=N`` state folder with N < batch_id (keyed state tables of streaming jobs)."""
     versions = [int(c[2:]) for c in list_children(spark, root) if c.startswith("v=")]
@@ -126,8 +165,6 @@ def latest_version(spark: SparkSession, root: str, schema: T.StructType) -> Data
 
 def document_columns(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     """Attach column comments (stored in the Parquet schema metadata of written tables)."""
-    from pyspark.sql import functions as F
-
     cols = []
     for field in df.schema.fields:
         if field.name in comments:

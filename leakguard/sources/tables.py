@@ -80,9 +80,32 @@ SCHEMAS: dict[str, T.StructType] = {
         ("recovered_amount", _D), ("note_key", _S), ("note_body", _S), ("actor", _S),
         ("event_ts", _TS), ("ingest_ts", _TS),
     ),
+    "usage_records": _schema(
+        ("usage_id", _L), ("source_record_id", _S), ("circuit_id", _S), ("customer_id", _L),
+        ("usage_type", _S), ("quantity", _D), ("unit_rate", _D), ("mediation_status", _S),
+        ("rated_amount", _D), ("start_ts", _TS), ("received_ts", _TS),
+    ),
+    "partner_settlements": _schema(
+        ("settlement_line_id", _L), ("partner_id", _L), ("period_start", _DT), ("settlement_type", _S),
+        ("reported_by", _S), ("amount", _D), ("gross_revenue", _D), ("split_pct", _D),
+        ("discrepancy_reason", _S), ("discrepancy_status", _S), ("escalated", _B), ("resolve_by", _DT),
+    ),
+    "commissions": _schema(
+        ("commission_id", _L), ("order_id", _L), ("contract_id", _S), ("customer_id", _L),
+        ("sales_agent_id", _L), ("commission_type", _S), ("commission_status", _S), ("order_status", _S),
+        ("deal_amount", _D), ("commission_amount", _D), ("rule_maximum", _D), ("spec_maximum", _D),
+        ("override_flag", _B), ("override_approver", _S), ("clawback_flag", _B), ("clawed_back_amount", _D),
+        ("earned_date", _DT), ("paid_date", _DT),
+    ),
+    "receivable_cases": _schema(
+        ("case_id", _L), ("case_type", _S), ("trx_id", _L), ("customer_id", _L), ("case_status", _S),
+        ("case_amount", _D), ("opened_date", _DT), ("respond_by", _DT), ("reason", _S),
+        ("credited_amount", _D), ("credit_approver", _S), ("times_reopened", _I), ("regulator_case", _S),
+        ("closed_date", _DT), ("stage", _S), ("written_off_amount", _D),
+    ),
 }
 
-# Business key of each source table (used by the volume/uniqueness audit).
+# Business keys of the tables that the volume and uniqueness audit covers.
 KEYS: dict[str, tuple[str, ...]] = {
     "accounts": ("account_id",),
     "contracts": ("contract_id",),
