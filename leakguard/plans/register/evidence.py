@@ -1,9 +1,9 @@
-"""Evidence rows behind each exception, fetched from the check family that produced it.
+"""Evidence behind each exception: the two values that disagree, as its check saw them.
 
-Every family contributes (exception_id, evidence_label, left_value,
-right_value, mismatch) rows by joining the exception identities to its
-check result on the register's reference key; document checks contribute
-one row per disagreeing field.
+The check itself attaches the evidence to its rows, and it travels with them
+through the register to the exception ids.  So no check runs twice, and
+exceptions that share a reference, such as a customer's overdue amounts of
+different age, each keep their own evidence.
 """
 
 from __future__ import annotations
@@ -12,61 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard import DEFAULT_AS_OF
-from leakguard.operators.expectations import union_all
-from leakguard.plans.checks.contracts import completeness_rows, contract_price_check
-from leakguard.plans.checks.fx import fx_rate_validation
-from leakguard.plans.checks.quotes import discount_authorization_check, expired_quote_check
-from leakguard.plans.checks.receivables import ar_aging_analysis
-from leakguard.plans.checks.revenue import revenue_recognition_check
-from leakguard.plans.documents.checks import doc_contract_check, doc_invoice_check
-from leakguard.plans.register.identity import exception_identity
+from leakguard.plans.checks.contracts import contract_completeness
+from leakguard.plans.register.identity import identities_from_register
+from leakguard.plans.register.register import register_checks, register_from_checks
+from leakguard.sources.tables import read_table
 
+COMPARED_TERMS = {"SLA tier": "sla_tier", "term months": "term_months", "auto-renewal": "auto_renew", "status": "status"}
 
-def _ev(ids: DataFrame, check_type: str, df: DataFrame, ref: str, label, left, right, mismatch) -> DataFrame:
-    rows = ids.where(F.col("check_type") == check_type).join(df, ids.reference_id == df[ref])
-    return rows.select(
-        "exception_id", ids.check_type, ids.reference_id,
-        (label if isinstance(label, F.Column) else F.lit(label)).alias("evidence_label"),
-        left.cast("string").alias("left_value"), right.cast("string").alias("right_value"),
-        mismatch.cast("double").alias("mismatch"),
+
+def _item(label: str | F.Column, left: str | F.Column, right: str | F.Column, mismatch: str | F.Column) -> F.Column:
+    text, *values = (F.col(c) if isinstance(c, str) else c for c in (F.lit(label) if isinstance(label, str) else label, left, right, mismatch))
+    return F.struct(
+        text.alias("evidence_label"), values[0].cast("string").alias("left_value"), values[1].cast("string").alias("right_value"),
+        values[2].cast("double").alias("mismatch"),
     )
 
 
+def with_evidence(checks: dict[str, DataFrame], completeness: DataFrame, as_of: str) -> dict[str, DataFrame]:
+    """The register's check results with ``evidence``: one item, or one per disagreeing term of a contract document."""
+    latest = completeness.select(F.col("contract_line_id").alias("line_id"), "billed_unit_price")
+    checks = checks | {"contract_price_check": checks["contract_price_check"].join(latest, "line_id", "left")}
+    expired_on = F.col("quote_expiration_date")
+    terms = [
+        F.when(F.col(f"{term.removesuffix('_tier').removesuffix('_months')}_mismatch"), _item(f"document vs CRM {name}", f"doc_{term}", f"db_{term}", F.lit(None)))
+        for name, term in COMPARED_TERMS.items()
+    ]
+    bucket = F.concat(F.lit("outstanding vs billed, bucket "), F.col("aging_bucket"))
+    items = {
+        "contract_price_check": _item("contracted vs latest billed monthly price", "contracted_price", "billed_unit_price", "under_billed"),
+        "discount_authorization_check": _item("approved vs applied discount %", "approved_discount_pct", "applied_discount_pct", "discount_overrun_amount"),
+        "expired_quote_check": _item("quote expiration vs as-of date", expired_on, F.lit(as_of), F.datediff(F.lit(as_of).cast("date"), expired_on)),
+        "doc_invoice_check": _item("document vs ERP invoice total", "doc_total_amount", "db_invoice_amount", "amount_variance"),
+        "revenue_recognition_check": _item("scheduled recognized vs ledger revenue", "scheduled_recognized", "gl_revenue_posted", "recognition_variance"),
+        "ar_aging_analysis": _item(bucket, "total_outstanding", "total_billed", "estimated_dso_days"),
+        "fx_rate_validation": _item("applied vs market rate", "applied_exchange_rate", "market_rate", "amount_at_risk"),
+    }
+    arrays = {name: F.array(item) for name, item in items.items()} | {"doc_contract_check": F.array_compact(F.array(*terms))}
+    return {name: df.withColumn("evidence", arrays[name]) for name, df in checks.items()}
+
+
 def exception_evidence(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Left value, right value and mismatch behind every exception."""
-    ids = exception_identity(spark, source_dir, as_of).select("exception_id", "check_type", "reference_id", "customer_id")
-    price = contract_price_check(spark, source_dir).join(
-        completeness_rows(spark, source_dir).select(F.col("contract_line_id").alias("line_id"), "billed_unit_price"), "line_id", "left")
-    disc = discount_authorization_check(spark, source_dir, as_of)
-    exp = expired_quote_check(spark, source_dir, as_of)
-    docc = doc_contract_check(spark, source_dir)
-    fields = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("f"), F.col(f"doc_{c}").cast("string").alias("l"), F.col(f"db_{c}").cast("string").alias("r"),
-                 F.col(flag).alias("bad"))
-        for n, c, flag in [("SLA tier", "sla_tier", "sla_mismatch"), ("term months", "term_months", "term_mismatch"),
-                           ("auto-renewal", "auto_renew", "auto_renew_mismatch"), ("status", "status", "status_mismatch")]
-    ]))
-    doc_fields = docc.select("doc_contract_number", fields.alias("x")).where(F.col("x.bad"))
-    doci = doc_invoice_check(spark, source_dir)
-    rev = revenue_recognition_check(spark, source_dir)
-    aging = ar_aging_analysis(spark, source_dir, as_of).where(F.col("collection_risk") == "HIGH").withColumn(
-        "ref", F.col("customer_id").cast("string"))
-    fx = fx_rate_validation(spark, source_dir)
-    return union_all([
-        _ev(ids, "contract_price_mismatch", price, "line_id", "contracted vs latest billed monthly price",
-            F.col("contracted_price"), F.col("billed_unit_price"), F.col("under_billed")),
-        _ev(ids, "unauthorized_discount", disc, "quote_line_id", "approved vs applied discount %",
-            F.col("approved_discount_pct"), F.col("applied_discount_pct"), F.col("discount_overrun_amount")),
-        _ev(ids, "expired_quote_active", exp.dropDuplicates(["quote_id"]), "quote_id", "quote expiration vs as-of date",
-            F.col("quote_expiration_date"), F.lit(as_of), F.datediff(F.lit(as_of).cast("date"), F.col("quote_expiration_date"))),
-        _ev(ids, "doc_contract_mismatch", doc_fields, "doc_contract_number", F.concat(F.lit("document vs CRM "), F.col("x.f")),
-            F.col("x.l"), F.col("x.r"), F.lit(None)),
-        _ev(ids, "doc_invoice_mismatch", doci, "doc_invoice_number", "document vs ERP invoice total",
-            F.col("doc_total_amount"), F.col("db_invoice_amount"), F.col("amount_variance")),
-        _ev(ids, "rev_rec_timing_mismatch", rev, "period_name", "scheduled recognized vs ledger revenue",
-            F.col("scheduled_recognized"), F.col("gl_revenue_posted"), F.col("recognition_variance")),
-        _ev(ids, "ar_collection_risk", aging, "ref", F.concat(F.lit("outstanding vs billed, bucket "), F.col("aging_bucket")),
-            F.col("total_outstanding"), F.col("total_billed"), F.col("estimated_dso_days")),
-        _ev(ids, "fx_rate_deviation", fx, "trx_number", "applied vs market rate",
-            F.col("applied_exchange_rate"), F.col("market_rate"), F.col("amount_at_risk")),
-    ])
+    checks = with_evidence(register_checks(spark, source_dir, as_of), contract_completeness(spark, source_dir), as_of)
+    register = register_from_checks(checks, read_table(spark, source_dir, "accounts"))
+    return identities_from_register(register).select("exception_id", "check_type", "reference_id", F.inline("evidence"))

@@ -24,6 +24,7 @@ IDENTITY_KEY = ["check_type", "customer_id", "reference_id", "source_table", "am
 
 
 def identities_from_register(register: DataFrame) -> DataFrame:
+    """Register rows with their ids; columns that the register has besides its own stay."""
     r = register.withColumn("amount_text", money_text("amount_at_risk"))
     ordered = with_duplicate_ordinal(
         r,
@@ -51,7 +52,8 @@ def identities_from_register(register: DataFrame) -> DataFrame:
             F.col("amount_text"),
         )
     )
-    return ordered.select(exception_id.alias("exception_id"), display_id.alias("display_id"), *IDENTITY_COLUMNS[2:])
+    more = [c for c in register.columns if c not in IDENTITY_COLUMNS]
+    return ordered.select(exception_id.alias("exception_id"), display_id.alias("display_id"), *IDENTITY_COLUMNS[2:], *more)
 
 
 def exception_identity(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

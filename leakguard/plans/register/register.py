@@ -66,6 +66,7 @@ def _arm(df: DataFrame, check_type: str, amount, source_table: str, method: str,
         F.lit(method).alias("detection_method"),
         F.lit(known).alias("known_leakage_flag"),
         (reference if not isinstance(reference, str) else F.col(reference)).cast("string").alias("reference_id"),
+        *[c for c in ("evidence",) if c in df.columns],
     )
 
 
@@ -74,6 +75,7 @@ def register_from_checks(checks: dict[str, DataFrame], accounts: DataFrame, guar
 
     With ``guard`` the fail-level expectations abort the job on violation;
     without it the rows are returned as they are (for counting violations).
+    An ``evidence`` column that all checks have goes along.
     """
     price = checks["contract_price_check"].where(F.col("reconciliation_status") == "MISMATCH").drop("account_name")
     price = price.join(customer_names(accounts), "customer_id", "left")
