@@ -311,7 +311,7 @@ def test_page_layout():
     assert html_text.page_text(page).split("\n") == [
         "Head & co", "", "One", "", "Two bold", "next", "", "- a", "- b", " 1. c", " 2. d", "",
         "Name  Age", "Bo    12", "", "x", "  y", "", "end",
-    ]
+    ]
 
 
 @pytest.mark.parametrize(
