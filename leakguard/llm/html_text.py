@@ -24,14 +24,14 @@ RAW = {"iframe", "noembed", "noframes", "noscript", "script", "style", "textarea
 NOT_DISPLAYED = {
     "audio", "canvas", "datalist", "head", "iframe", "noembed", "noframes", "noscript", "object",
     "rp", "script", "style", "svg", "template", "title", "video",
-}
+}
 # Blocks set apart by an empty line, and those that only begin a new one.
 SPACED = {"blockquote", "dl", "fieldset", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "ol", "p", "pre", "table", "ul"}
 BLOCKS = SPACED | {
     "address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt",
     "figcaption", "footer", "form", "header", "hgroup", "legend", "li", "main", "menu", "nav", "option",
     "section", "summary", "tr",
-}
+}
 # A start tag ends the open elements named first, up to an element named second.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),

@@ -94,7 +94,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
         F.when(moved, F.col("cut")).alias("prefix_chars"),
         F.when(moved, F.col("between")).alias("middle_chars"),
         rearrange("text", "form", "cut", "between").alias("output"),
-    )
+    )
 
 
 def restore(output: Column, form: Column) -> Column:
@@ -113,4 +113,4 @@ def infilling_listing(docs: DataFrame) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
-    )
+    )
