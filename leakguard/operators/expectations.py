@@ -6,10 +6,10 @@ An expectation is a named boolean condition on a row plus an action:
 * ``drop``  -- remove the row, count it as dropped;
 * ``fail``  -- abort the job when any row fails.
 
-``enforce`` applies the actions lazily: drops become a filter and fails
-become a ``raise_error`` inside the plan, so no extra pass over the data is
-needed and a failing job writes nothing.  ``expectation_counts`` reports all
-expectations of one dataset in a single aggregate pass.
+``enforce`` applies the actions lazily: both drops and fails become filters,
+so no extra pass over the data is needed, no reader can lose them, and a failing
+job writes nothing.  ``observed`` counts all expectations of a dataset while it is
+written; ``expectation_counts`` counts them in an aggregate pass of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,19 +38,38 @@ def enforce(df: DataFrame, dataset: str, expectations: list[Expectation]) -> Dat
     for e in expectations:
         if e.action == "drop":
             out = out.where(e.passes())
-    fails = [e for e in expectations if e.action == "fail"]
-    if fails:
-        first = out.columns[0]
-        guard = F.col(first)
-        for e in fails:
-            guard = F.when(
-                ~e.passes(),
-                F.raise_error(F.lit(f"expectation {dataset}.{e.name} failed: {e.condition}")),
-            ).otherwise(guard)
-        out = out.withColumn(first, guard.cast(out.schema[first].dataType))
+    for e in expectations:
+        if e.action == "fail":
+            stop = F.raise_error(F.lit(f"expectation {dataset}.{e.name} failed: {e.condition}")).cast("boolean")
+            out = out.where(F.when(e.passes(), F.lit(True)).otherwise(stop))
     return out
 
 
+COUNTS_SCHEMA = (
+    "dataset string, expectation_name string, expected_condition string, action string, "
+    "observed_records bigint, passed_records bigint, failed_records bigint"
+)
+
+
+def observed(df: DataFrame, expectations: list[Expectation]) -> tuple[DataFrame, Observation]:
+    """``df``, of which the next action also counts the expectations; ``df`` has the rows before any drop."""
+    seen = Observation()
+    failed = [F.count_if(~e.passes()).alias(f"f{i}") for i, e in enumerate(expectations)]
+    return df.observe(seen, F.count(F.lit(1)).alias("observed"), *failed), seen
+
+
+def observed_counts(dataset: str, expectations: list[Expectation], seen: Observation) -> list[tuple]:
+    """Rows of COUNTS_SCHEMA from what was counted while ``dataset`` was written."""
+    n = seen.get.get("observed", 0)
+    failed = [seen.get.get(f"f{i}", 0) for i in range(len(expectations))]
+    return [(dataset, e.name, e.condition, e.action, n, n - f, f) for e, f in zip(expectations, failed, strict=True)]
+
+
+def broken(counts: list[tuple]) -> list[str]:
+    """Names of fail-level expectations with failed rows."""
+    return [name for _, name, _, action, _, _, failed in counts if action == "fail" and failed]
+
+
 def expectation_counts(df: DataFrame, dataset: str, expectations: list[Expectation]) -> DataFrame:
     """One row per expectation: observed, passed and failed rows, in one aggregate pass.
 

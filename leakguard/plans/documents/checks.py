@@ -24,9 +24,12 @@ def _differs(a: str, b: str) -> F.Column:
     return F.coalesce(F.col(a) != F.col(b), F.lit(False))
 
 
-def doc_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Document contract terms versus the CRM contract record, with field mismatch flags."""
-    docs = doc_contract_extract(spark, source_dir)
+def doc_contract_check(spark: SparkSession, source_dir: str, extracted: DataFrame | None = None) -> DataFrame:
+    """Document contract terms versus the CRM contract record, with field mismatch flags.
+
+    ``extracted`` is a stored result of ``doc_contract_extract``, if there is one.
+    """
+    docs = doc_contract_extract(spark, source_dir) if extracted is None else extracted
     contracts = read_table(spark, source_dir, "contracts")
     accounts = read_table(spark, source_dir, "accounts").select("account_id", "account_name")
     # One CRM record per contract number (the lowest contract_id if a number repeats).
@@ -63,9 +66,12 @@ def doc_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return enforce(out, "doc_contract_check", CONTRACT_CHECK_EXPECTATIONS)
 
 
-def doc_invoice_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Document invoice totals versus the ERP invoice; unmatched documents count in full."""
-    docs = doc_invoice_extract(spark, source_dir)
+def doc_invoice_check(spark: SparkSession, source_dir: str, extracted: DataFrame | None = None) -> DataFrame:
+    """Document invoice totals versus the ERP invoice; unmatched documents count in full.
+
+    ``extracted`` is a stored result of ``doc_invoice_extract``, if there is one.
+    """
+    docs = doc_invoice_extract(spark, source_dir) if extracted is None else extracted
     invoices = read_table(spark, source_dir, "invoices")
     erp = invoices.groupBy("trx_number").agg(
         F.min(F.struct("trx_id", "invoice_amount", "tax_amount", "bill_id", "customer_id")).alias("i")

@@ -1,11 +1,10 @@
 """Nightly reconciliation refresh and the persistent exception table.
 
-``reconciliation_refresh`` runs every check, replaces each check table
-whole, records every expectation's counts (table plus a JSON run log), then
-builds the register from the *written* check tables, then the scorecard,
-each replaced whole.  A new table version is written beside the old one
-and a pointer switches readers, so nobody sees a half-written table and no
-job overwrites a table it is reading.
+``reconciliation_refresh`` runs every check once and writes its table, counting
+its expectations on the rows as they are written.  The register and then the
+scorecard are built from the *written* tables.  Readers keep the old version
+of all tables until every new one is complete and sound, so a run that fails
+leaves them as they were.
 
 ``register_merge`` keeps a table keyed by exception_id in step with each
 run: insert, update, and delete vanished keys only within the check types
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +23,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakguard import DEFAULT_AS_OF
-from leakguard.operators.expectations import expectation_counts, union_all
+from leakguard.operators.expectations import COUNTS_SCHEMA, Expectation, broken, enforce, observed, observed_counts
 from leakguard.operators.merge import check_source, scoped_upsert
-from leakguard.plans.checks.contracts import contract_completeness, contract_price_check
-from leakguard.plans.checks.fx import fx_rate_validation
-from leakguard.plans.checks.quotes import discount_authorization_check, expired_quote_check
-from leakguard.plans.checks.receivables import ar_aging_analysis
-from leakguard.plans.checks.revenue import revenue_recognition_check
-from leakguard.plans.documents.checks import doc_contract_check, doc_invoice_check
-from leakguard.plans.forecast.series import forecast_output_audit
+from leakguard.plans.checks.contracts import PRICE_CHECK_EXPECTATIONS, contract_completeness, contract_price_check
+from leakguard.plans.checks.fx import FX_EXPECTATIONS, fx_rate_validation
+from leakguard.plans.checks.quotes import DISCOUNT_EXPECTATIONS, discount_authorization_check, expired_quote_check
+from leakguard.plans.checks.receivables import AGING_EXPECTATIONS, ar_aging_rows
+from leakguard.plans.checks.revenue import REVREC_EXPECTATIONS, revenue_recognition_check
+from leakguard.plans.documents.checks import (
+    CONTRACT_CHECK_EXPECTATIONS, INVOICE_CHECK_EXPECTATIONS, doc_contract_check, doc_invoice_check,
+)
+from leakguard.plans.documents.extract import (
+    CONTRACT_EXTRACT_EXPECTATIONS, INVOICE_EXTRACT_EXPECTATIONS, doc_contract_extract, doc_invoice_extract,
+)
+from leakguard.plans.forecast.series import store_forecast_flags
 from leakguard.plans.quality.audits import volume_uniqueness_audit
-from leakguard.plans.quality.expectations import AUDIT_FAMILIES, audit_rows, expectation_datasets, gate
+from leakguard.plans.quality.expectations import AUDIT_FAMILIES, audit_rows, gate
 from leakguard.plans.register.identity import exception_identity
 from leakguard.plans.register.register import REGISTER_EXPECTATIONS, register_from_checks
-from leakguard.plans.register.scorecard import scorecard_from
+from leakguard.plans.register.scorecard import SCORECARD_EXPECTATIONS, scorecard_from
 from leakguard.sources import storage
 from leakguard.sources.tables import read_table
 
+FORECAST_TABLES = "revenue_anomalies"
 CHECK_TABLES = [
     "contract_price_check", "contract_completeness", "discount_authorization_check", "expired_quote_check",
     "fx_rate_validation", "ar_aging_analysis", "revenue_recognition_check", "doc_contract_check", "doc_invoice_check",
@@ -65,7 +71,7 @@ EVENT_LOG_SCHEMA = T.StructType([
 ])
 
 
-def _target(spark: SparkSession, source_dir: str, target: str | None, catalog: str | None, schema: str | None) -> str:
+def refresh_location(spark: SparkSession, source_dir: str, target: str | None, catalog: str | None = None, schema: str | None = None) -> str:
     if target:
         return target.rstrip("/")
     if catalog and schema:
@@ -73,17 +79,21 @@ def _target(spark: SparkSession, source_dir: str, target: str | None, catalog: s
     return storage.work_location(spark, "refresh", hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12])
 
 
-def _check_tables(spark: SparkSession, source_dir: str, as_of: str) -> dict[str, DataFrame]:
+def _check_tables(spark: SparkSession, source_dir: str, as_of: str) -> dict[str, tuple[Callable[[dict[str, DataFrame]], DataFrame], list]]:
+    """Per table: how to build its rows, before any drop, from the tables written so far, and its expectations."""
     return {
-        "contract_price_check": contract_price_check(spark, source_dir),
-        "contract_completeness": contract_completeness(spark, source_dir),
-        "discount_authorization_check": discount_authorization_check(spark, source_dir, as_of),
-        "expired_quote_check": expired_quote_check(spark, source_dir, as_of),
-        "fx_rate_validation": fx_rate_validation(spark, source_dir),
-        "ar_aging_analysis": ar_aging_analysis(spark, source_dir, as_of),
-        "revenue_recognition_check": revenue_recognition_check(spark, source_dir),
-        "doc_contract_check": doc_contract_check(spark, source_dir),
-        "doc_invoice_check": doc_invoice_check(spark, source_dir),
+        "doc_contract_extract": (lambda _: doc_contract_extract(spark, source_dir), CONTRACT_EXTRACT_EXPECTATIONS),
+        "doc_invoice_extract": (lambda _: doc_invoice_extract(spark, source_dir), INVOICE_EXTRACT_EXPECTATIONS),
+        "contract_price_check": (lambda _: contract_price_check(spark, source_dir), PRICE_CHECK_EXPECTATIONS),
+        "contract_completeness": (lambda _: contract_completeness(spark, source_dir), []),
+        "discount_authorization_check": (lambda _: discount_authorization_check(spark, source_dir, as_of), DISCOUNT_EXPECTATIONS),
+        "expired_quote_check": (lambda _: expired_quote_check(spark, source_dir, as_of), []),
+        "fx_rate_validation": (lambda _: fx_rate_validation(spark, source_dir), FX_EXPECTATIONS),
+        "ar_aging_analysis": (lambda _: ar_aging_rows(spark, source_dir, as_of), AGING_EXPECTATIONS),
+        "revenue_recognition_check": (lambda _: revenue_recognition_check(spark, source_dir), REVREC_EXPECTATIONS),
+        "doc_contract_check": (
+            lambda t: doc_contract_check(spark, source_dir, t["doc_contract_extract"]), CONTRACT_CHECK_EXPECTATIONS),
+        "doc_invoice_check": (lambda t: doc_invoice_check(spark, source_dir, t["doc_invoice_extract"]), INVOICE_CHECK_EXPECTATIONS),
     }
 
 
@@ -109,38 +119,41 @@ def _now() -> str:
 
 def reconciliation_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, target: str | None = None,
                            catalog: str | None = None, schema: str | None = None, run_at: str | None = None) -> DataFrame:
-    """Run every check, write its table, then the register, scorecard and quality audit; returns the register."""
-    root = _target(spark, source_dir, target, catalog, schema)
-    run_id = uuid.uuid4().hex
+    """Run every check, write its table, then the register, scorecard, forecast flags and quality audit; returns the register."""
+    root = refresh_location(spark, source_dir, target, catalog, schema)
+    run_id, run_at = uuid.uuid4().hex, run_at or _now()
     accounts = read_table(spark, source_dir, "accounts")
-
-    # 1. Check tables, each replaced whole.
-    for name, df in _check_tables(spark, source_dir, as_of).items():
-        storage.replace_table(df, f"{root}/{name}")
-    written = {name: storage.read_current(spark, f"{root}/{name}") for name in CHECK_TABLES}
-
-    # 2. Expectation counts and audits of every dataset, recorded before a guard can stop the run.
-    counts = union_all([expectation_counts(df, n, e) for n, df, e in expectation_datasets(spark, source_dir, as_of)])
-    storage.replace_table(counts, f"{root}/expectation_results")
-    counts = storage.read_current(spark, f"{root}/expectation_results")
-    run_at = run_at or _now()
-    _write_event_log(spark, root, counts, run_id, run_at)
-    storage.replace_table(volume_uniqueness_audit(spark, source_dir), f"{root}/volume_uniqueness_audit")
-    volume = storage.read_current(spark, f"{root}/volume_uniqueness_audit")
-    storage.replace_table(audit_rows(volume, counts, forecast_output_audit(spark, source_dir), run_at), f"{root}/audit")
-
-    # 3. Register from the written check tables; stop here if a fail-level guard is violated.
-    register = register_from_checks(written, accounts)
-    guard = expectation_counts(register_from_checks(written, accounts, guard=False), "leakage_register", REGISTER_EXPECTATIONS)
-    broken = [r["expectation_name"] for r in guard.where(F.col("failed_records") > 0).collect()]
-    if broken:
-        raise RuntimeError(f"register not written: fail-level expectations violated: {broken}")
-    storage.replace_table(storage.document_columns(register, REGISTER_COMMENTS), f"{root}/leakage_register")
-    register = storage.read_current(spark, f"{root}/leakage_register")
-
-    # 4. Scorecard.
-    storage.replace_table(scorecard_from(written, register, accounts), f"{root}/customer_scorecard")
-    return register
+    versions: dict[str, str] = {}
+    written: dict[str, DataFrame] = {}
+    counts: list[tuple] = []
+
+    def write(name: str, rows: DataFrame, rules: list[Expectation]) -> None:
+        """Stage a table, counting its rules on the way; fail-level rules are judged on the counts."""
+        counted, seen = observed(rows, rules)
+        kept = enforce(counted, name, [e for e in rules if e.action == "drop"])
+        versions[name] = storage.stage_table(kept, f"{root}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{name}/{versions[name]}")
+        counts.extend(observed_counts(name, rules, seen))
+
+    for name, (build, rules) in _check_tables(spark, source_dir, as_of).items():
+        write(name, build(written), rules)
+    register = register_from_checks(written, accounts, guard=False)
+    write("leakage_register", storage.document_columns(register, REGISTER_COMMENTS), REGISTER_EXPECTATIONS)
+    write("customer_scorecard", scorecard_from(written, written["leakage_register"], accounts, guard=False), SCORECARD_EXPECTATIONS)
+
+    # The audit is recorded also when a guard then stops the run.
+    results = spark.createDataFrame(counts, COUNTS_SCHEMA)
+    storage.replace_table(results, f"{root}/expectation_results")
+    _write_event_log(spark, root, results, run_id, run_at)
+    write("volume_uniqueness_audit", volume_uniqueness_audit(spark, source_dir), [])
+    _, forecast_audit = store_forecast_flags(spark, source_dir, f"{root}/{FORECAST_TABLES}")
+    storage.replace_table(audit_rows(written["volume_uniqueness_audit"], results, forecast_audit, run_at), f"{root}/audit")
+
+    if violated := broken(counts):
+        raise RuntimeError(f"no table replaced: fail-level expectations violated: {violated}")
+    for name, version in versions.items():
+        storage.publish(spark, f"{root}/{name}", version)
+    return storage.read_current(spark, f"{root}/leakage_register")
 
 
 def health_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, target: str | None = None,
@@ -149,7 +162,7 @@ def health_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF
 
     The audit's age is measured against ``now`` (default: the current time).  Without any refresh, one is run.
     """
-    root = _target(spark, source_dir, target, None, None)
+    root = refresh_location(spark, source_dir, target)
     if storage.read_current(spark, f"{root}/audit") is None:
         reconciliation_refresh(spark, source_dir, as_of, target=root)
     return gate(storage.read_current(spark, f"{root}/audit"), now or _now(), AUDIT_FAMILIES)
@@ -157,7 +170,7 @@ def health_gate(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF
 
 def event_log_audit(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """Latest run's expectation results from the refresh event log, per dataset and expectation."""
-    root = _target(spark, source_dir, target, None, None)
+    root = refresh_location(spark, source_dir, target)
     if not storage.exists(spark, f"{root}/event_log"):
         reconciliation_refresh(spark, source_dir, as_of, target=root)
     log = spark.read.schema(EVENT_LOG_SCHEMA).parquet(f"{root}/event_log")

@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,15 +76,39 @@ def work_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "leakguard", *parts])
 
 
-def replace_table(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new version of the table at ``table_root`` and switch readers to it."""
-    spark = df.sparkSession
+def stage_table(df: DataFrame, table_root: str) -> str:
+    """Write ``df`` as a new version of the table at ``table_root``, which readers do not see yet."""
     version = f"v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/{version}")
+    return version
+
+
+def publish(spark: SparkSession, table_root: str, version: str) -> None:
+    """Switch readers of the table to ``version``."""
     write_text(spark, f"{table_root.rstrip('/')}/{POINTER}", version)
+
+
+def replace_table(df: DataFrame, table_root: str) -> str:
+    """Write ``df`` as a new version of the table at ``table_root`` and switch readers to it."""
+    version = stage_table(df, table_root)
+    publish(df.sparkSession, table_root, version)
     return version
 
 
+@contextmanager
+def replaced_together(spark: SparkSession, root: str) -> Iterator[str]:
+    """A folder for tables that belong together: readers get all of them at once when the block ends without an error."""
+    version = f"v-{uuid.uuid4().hex}"
+    yield f"{root.rstrip('/')}/{version}"
+    publish(spark, root, version)
+
+
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder that ``replaced_together`` published last."""
+    version = read_text(spark, f"{root.rstrip('/')}/{POINTER}")
+    return version and f"{root.rstrip('/')}/{version.strip()}"
+
+
 def read_current(spark: SparkSession, table_root: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The current version of a table written by ``replace_table`` (None when absent)."""
     version = read_text(spark, f"{table_root.rstrip('/')}/{POINTER}")
