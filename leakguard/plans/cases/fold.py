@@ -55,7 +55,8 @@ def _first_after(moves: DataFrame, per_case: DataFrame, threshold: str, targets:
     """
     j = salted_join(moves, per_case.select("case_key", threshold).where(F.col(threshold).isNotNull()),
                     "case_key", F.col("event_id"))
-    payload = F.struct(F.col("k.ts").alias("ts"), F.col("k.id").alias("id"), F.col("recovered_amount").alias("amount"))
+    payload = F.struct(F.col("k.ts").alias("ts"), F.col("k.id").alias("id"), F.col("recovered_amount").alias("amount"),
+                       F.col("reason").alias("reason"))
     after = j.withColumn("k", _key()).where(F.col("k") > F.col(threshold))
     return after.groupBy("case_key").agg(*[F.min(F.when(cond, payload)).alias(out) for out, cond in targets.items()])
 
@@ -118,7 +119,13 @@ def fold_case_events(events: DataFrame) -> DataFrame:
     return fold_from_state(_fold_state(events))
 
 
-def fold_from_state(s4: DataFrame) -> DataFrame:
+def closed_cases(events: DataFrame) -> DataFrame:
+    """Closed cases with the reason given for a write-off."""
+    reason = F.when(F.col("wo_ok"), F.col("t_wo.reason")).alias("write_off_reason")
+    return fold_from_state(_fold_state(events), reason).where("closed")
+
+
+def fold_from_state(s4: DataFrame, *more: F.Column) -> DataFrame:
     k = _k
     status = (
         F.when(F.col("wo_ok"), "WrittenOff")
@@ -157,6 +164,7 @@ def fold_from_state(s4: DataFrame) -> DataFrame:
         F.when(F.col("done_ok"), F.col("t_done.amount")).alias("recovered_amount"),
         (F.col("n_events") - accepted).cast("bigint").alias("rejected_events"),
         status.isin(*CLOSED_STATUSES).alias("closed"),
+        *more,
     ).withColumn("closed", F.coalesce("closed", F.lit(False)))
 
 

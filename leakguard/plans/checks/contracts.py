@@ -40,6 +40,23 @@ def billed_contract_lines(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
+def price_gap() -> tuple[F.Column, F.Column]:
+    """(mismatch, under-billed amount) of a billed line joined to its contracted_price and billing months."""
+    monthly, contracted = F.col("unit_selling_price") / F.col("months"), F.col("contracted_price")
+    mismatch = F.coalesce(F.abs(monthly - contracted) > 0.01 * F.abs(contracted), F.lit(False))
+    return mismatch, (contracted * F.col("months") - F.col("unit_selling_price")) * F.col("quantity")
+
+
+def contracted_prices(contract_lines: DataFrame) -> DataFrame:
+    return contract_lines.select(
+        F.col("line_id").alias("contract_line_id"),
+        "contract_id",
+        "product_code",
+        F.col("unit_price").alias("contracted_price"),
+        billing_months("billing_frequency").alias("months"),
+    )
+
+
 def contract_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contracted monthly price versus what invoice lines billed for each contract line.
 
@@ -51,19 +68,8 @@ def contract_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
     contracts = read_table(spark, source_dir, "contracts")
     billed = billed_contract_lines(read_table(spark, source_dir, "invoice_lines"))
 
-    cl = lines.select(
-        F.col("line_id").alias("contract_line_id"),
-        "contract_id",
-        "product_code",
-        F.col("unit_price").alias("contracted_price"),
-        billing_months("billing_frequency").alias("months"),
-    )
-    priced = billed.join(cl, "contract_line_id")
-    monthly = F.col("unit_selling_price") / F.col("months")
-    mismatch = F.coalesce(
-        F.abs(monthly - F.col("contracted_price")) > 0.01 * F.abs(F.col("contracted_price")), F.lit(False)
-    )
-    gap = (F.col("contracted_price") * F.col("months") - F.col("unit_selling_price")) * F.col("quantity")
+    priced = billed.join(contracted_prices(lines), "contract_line_id")
+    mismatch, gap = price_gap()
     per_line = priced.groupBy("contract_line_id", "contract_id", "product_code", "contracted_price").agg(
         F.count("line_id").alias("billed_lines"),
         F.count_if(mismatch).alias("mismatched_lines"),

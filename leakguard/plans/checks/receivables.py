@@ -135,24 +135,9 @@ def collections_view(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
     )
 
 
-def collections_headline(view: DataFrame) -> DataFrame:
-    return view.agg(
-        F.count(F.lit(1)).cast("bigint").alias("customers"),
-        F.sum("total_outstanding").alias("total_outstanding"),
-        F.sum("amount_90_plus").alias("amount_90_plus"),
-        F.count_if(F.col("collection_risk") == "HIGH").cast("bigint").alias("high_risk_customers"),
-    )
-
-
-def collections_breakdown(view: DataFrame) -> DataFrame:
-    return view.groupBy("recommended_action").agg(
-        F.count(F.lit(1)).cast("bigint").alias("customers"), F.sum("total_outstanding").alias("total_outstanding")
-    ).orderBy(F.col("total_outstanding").desc())
-
-
-def collections_queue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+def receivables_queue(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                       row_limit: int | None = None) -> DataFrame:
-    """Ranked queue of customers to chase: most overdue dollars first."""
+    """Customers with open receivables, most overdue dollars first."""
     view = collections_view(spark, source_dir, as_of)
     order = [F.col("amount_at_risk").desc(), F.col("total_outstanding").desc(), F.col("customer_id").asc()]
     ranked = global_row_number(view, order, name="queue_rank").withColumn("queue_rank", F.col("queue_rank").cast("int"))

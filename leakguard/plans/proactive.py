@@ -150,8 +150,9 @@ def proactive_scan_run(spark: SparkSession, source_dir: str, location: str | Non
 
     from leakguard.plans.cases.queries import case_outcome_rates, open_exception_kpis
     from leakguard.plans.checks.contracts import rate_drift
-    from leakguard.plans.checks.receivables import collections_queue
+    from leakguard.plans.claims.collections import collections_queue
     from leakguard.plans.documents.compliance import contract_compliance_scan
+    from leakguard.plans.partners.settlement import partner_dispute_priority, partner_settlement_reconciliation
     from leakguard.plans.register.lineage import unattributed_exceptions
     from leakguard.plans.register.register import leakage_register
     from leakguard.plans.register.scorecard import customer_scorecard
@@ -181,7 +182,9 @@ def proactive_scan_run(spark: SparkSession, source_dir: str, location: str | Non
                     ("recovery_recommendation", lambda: decisions.recovery_recommendation(spark, source_dir, as_of)),
                     ("recovery_action_plan",
                      lambda: decisions.recovery_action_plan(spark, source_dir, max_customers=None, as_of=as_of)),
-                    ("collections_queue", lambda: collections_queue(spark, source_dir, as_of))]),
+                    ("collections_queue", lambda: collections_queue(spark, source_dir, as_of)),
+                    ("partner_settlement_reconciliation", lambda: partner_settlement_reconciliation(spark, source_dir)),
+                    ("partner_dispute_priority", lambda: partner_dispute_priority(spark, source_dir, top_n=None))]),
         ("6-route", [("analyst_routing", lambda: decisions.analyst_routing(spark, source_dir, as_of)),
                      ("case_outcome_rates", lambda: case_outcome_rates(spark, source_dir)),
                      ("open_exception_kpis", lambda: open_exception_kpis(spark, source_dir, as_of))]),
