@@ -11,12 +11,15 @@ from leakguard import DEFAULT_AS_OF
 from leakguard.operators.expectations import union_all
 from leakguard.operators.materialize import cut_lineage
 from leakguard.plans.checks.contracts import billing_start_lag, contract_price_check, order_to_bill_gaps
-from leakguard.plans.claims.collections import collections_queue
+from leakguard.plans.claims.collections import collections_view
+from leakguard.plans.claims.disputes import cases_in_usd
 from leakguard.plans.documents.checks import doc_contract_check
 from leakguard.plans.documents.extract import doc_contract_latest
-from leakguard.plans.triage.decisions import recovery_recommendation
-from leakguard.plans.triage.priority import triage_priority
+from leakguard.plans.register.identity import exception_identity
+from leakguard.plans.triage.decisions import recommendations
+from leakguard.plans.triage.priority import triage_rows
 from leakguard.sources import storage
+from leakguard.sources.tables import read_table
 
 TOTAL = "ALL"
 RECOVERY_FLOOR = 1000.0  # customers with less to recover are not worth a call
@@ -36,8 +39,10 @@ def _section(name: str, rows: DataFrame, category: str | None, amount: F.Column,
 def briefing(spark: SparkSession, source_dir: str, as_of: str) -> DataFrame:
     """The rows of one day's briefing."""
     none = F.lit(None)
-    recovery = cut_lineage(recovery_recommendation(spark, source_dir, as_of).select("exception_id", "customer_id", "amount_at_risk", "expected_recovery_usd"))
-    triage = triage_priority(spark, source_dir, as_of).join(recovery.select("exception_id", "expected_recovery_usd"), "exception_id")
+    exceptions = cut_lineage(exception_identity(spark, source_dir, as_of))  # three sections read them
+    recovery = recommendations(exceptions, spark, as_of)
+    triage = triage_rows(spark, source_dir, as_of, exceptions).join(recovery.select("exception_id", "expected_recovery_usd"), "exception_id")
+    to_chase = collections_view(cases_in_usd(spark, source_dir), exceptions, read_table(spark, source_dir, "accounts"))
     per_customer = recovery.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("amount_at_risk").alias("amount"), F.sum("expected_recovery_usd").alias("recoverable"))
     unbilled = order_to_bill_gaps(spark, source_dir, as_of).select(F.lit("ACTIVE_UNBILLED").alias("kind"), F.col("amount_at_risk").alias("amount"))
@@ -51,12 +56,12 @@ def briefing(spark: SparkSession, source_dir: str, as_of: str) -> DataFrame:
     worth_a_call = per_customer.where(F.col("recoverable") >= RECOVERY_FLOOR)
     sections = [
         _section("triage", triage, "triage_priority", F.col("amount_at_risk"), F.col("expected_recovery_usd")),
-        _section("collections", collections_queue(spark, source_dir, as_of), "recommended_action", F.col("ra_total_at_risk"), F.col("estimated_recoverable_amount")),
+        _section("collections", to_chase, "recommended_action", F.col("ra_total_at_risk"), F.col("estimated_recoverable_amount")),
         _section("order_to_bill", unbilled.unionByName(late), "kind", F.col("amount"), none),
         _section("compliance", documents, "status", at_risk, none),
         _section("recovery", worth_a_call, None, F.col("amount"), F.col("recoverable")),
     ]
-    rows = cut_lineage(union_all(sections))  # a few rows per section
+    rows = union_all([cut_lineage(section) for section in sections])  # a few rows each; one plan over all would be very large
     whole = rows.where(F.col("category") == TOTAL).select("section", F.col("items").alias("all_items"))
     estimated = F.col("section").isin("triage", "collections", "recovery")
     return rows.join(whole, "section").select(
