@@ -10,12 +10,16 @@ of their union.  The join follows from three facts about such a pair:
   shingle in their first quarter (the prefix).  Only prefixes are joined.
 * A common shingle late in either order leaves too few to share (positional
   filter), and set sizes differ by a quarter at most (length filter).
+* A link leaves at most a seventh of both sizes together unshared.  Parts of
+  the sets, chosen by hash, are compared by whether their sizes are even: each
+  difference needs a shingle of its own (suffix filter, over fixed parts).
 
 Large groups of near copies share all their rare shingles.  In each group of
 documents with a common prefix shingle, all are first compared with one of
 them; pairs are formed only between documents that this leaves in different
-components, and each such pair is verified once.  Work therefore grows with
-the size of a group, not with its square, and no link between components is missed.
+components and pass all filters inside the join, and each such pair is verified
+once.  So groups of near copies grow in proportion to their size, texts that merely
+share some sentences form no pairs, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from leakguard.operators.ranking import global_row_number
 
 WORDS_PER_SHINGLE = 5
 LEAST_SHARED_PCT = 75
+PARTS = 1024  # enough to tell sets of up to a few thousand shingles apart; larger ones may pass and are verified
 
 
 def shingles(text: Column) -> Column:
@@ -85,6 +90,24 @@ def may_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
     return most_shared * (100 + LEAST_SHARED_PCT) >= LEAST_SHARED_PCT * (n_a + n_b)
 
 
+def odd_parts(hashes: str) -> Column:
+    """Which of PARTS parts of the set have an odd number of shingles, as bits of an array of longs."""
+    def word(k: int) -> Column:
+        def bit(h: Column) -> Column:
+            return F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+
+        mine = F.filter(hashes, lambda h: F.shiftrightunsigned(h, 6).bitwiseAND(PARTS // 64 - 1) == k)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+    return F.array(*[word(k) for k in range(PARTS // 64)])
+
+
+def few_differ(n_a: Column, odd_a: Column, n_b: Column, odd_b: Column) -> Column:
+    """Whether so few parts differ that the sets may still link."""
+    differ = sum((F.bit_count(odd_a[k].bitwiseXOR(odd_b[k])) for k in range(PARTS // 64)), F.lit(0))
+    return differ * (100 + LEAST_SHARED_PCT) <= (100 - LEAST_SHARED_PCT) * (n_a + n_b)
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that link; each is looked at once."""
     of_a = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("hashes").alias("hashes_a"))
@@ -117,12 +140,15 @@ def linked_components(sets: DataFrame) -> DataFrame:
     enough = (F.col("n") - F.col("at")) * (100 + LEAST_SHARED_PCT) >= LEAST_SHARED_PCT * (F.col("n") + F.col("least_n"))
     active = join_per_key(placed, open_groups, "h", "size").where(enough)
     active = stored(active.select("h", "doc_id", "n", "at", "component", "main"))
+    odd = stored(sets.join(active.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", odd_parts("hashes").alias("odd")))
+    active = active.join(odd, "doc_id")
     minor, other = active.where("component <> main").alias("x"), active.alias("y")
     across = minor.join(
         other,
         (F.col("x.h") == F.col("y.h"))
         & (F.col("x.component") != F.col("y.component"))
-        & may_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")),
+        & may_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
+        & few_differ(F.col("x.n"), F.col("x.odd"), F.col("y.n"), F.col("y.odd")),
     ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     more = verified(across, sets)
     if more.isEmpty():

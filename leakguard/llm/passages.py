@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakguard.llm.keyed import MOST_BROADCAST_ROWS, join_per_key, without_keys
+from leakguard.llm.keyed import broadcast_if_small, join_per_key, without_keys
 from leakguard.llm.stored import stored
 from leakguard.llm.text import whole_text
 from leakguard.operators.materialize import cut_lineage
@@ -151,17 +151,16 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     texts = docs.select("doc_id", whole_text("text").alias("text")).where(F.octet_length("text") >= length)
     entries = stored(texts.mapInPandas(find, "h long, doc_id long, first long, last long"))
-    again = entries.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("h")
+    again = cut_lineage(entries.groupBy("h").agg(F.count(F.lit(1)).alias("times")).where("times > 1"))
 
     def cut_out(wanted: DataFrame, *columns: str) -> DataFrame:
         """The passages of ``wanted`` (doc_id, first, last, ...), read from the texts."""
         by_doc = cut_lineage(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", *columns)).alias("w")))
-        few = by_doc.count() <= MOST_BROADCAST_ROWS
-        listed = texts.join(F.broadcast(by_doc) if few else by_doc, "doc_id").select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("w").alias("w"))
+        listed = texts.join(broadcast_if_small(by_doc, "w", 2 + len(columns)), "doc_id").select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("w").alias("w"))
         passage = F.substring("text", (F.col("w.first") + 1).cast("int"), (F.col("w.last") - F.col("w.first") + length).cast("int"))
         return listed.select("doc_id", "w.*", passage.alias("passage"))
 
-    shared = entries.join(again.hint("shuffle_hash"), "h")
+    shared = join_per_key(entries, again, "h", "times")
     same = stored(cut_out(shared, "h").select("h", "doc_id", "first", "last", F.md5("passage").alias("digest")))
     # Equal passages are repeated throughout; one of them stands for all in the comparison with others.
     kinds = stored(same.groupBy("h", "digest").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "first", "last")).alias("p")))
@@ -227,14 +226,13 @@ def strip_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(1 << 62).alias("end")))
     whole = copied.select(F.col("copy_id").alias("doc_id"), everything.alias("all"))
     marks = cut_lineage(by_doc.join(whole, "doc_id", "full").select("doc_id", F.coalesce("all", "removed").alias("removed"), F.col("all").isNotNull().alias("copied")))
-    few = marks.count() <= MOST_BROADCAST_ROWS
     data = whole_text("text").cast("binary")
     size = F.octet_length("data").cast("long")
     spans = F.when(F.col("copied") & (size < length), F.lit(None)).otherwise(
         F.transform("removed", lambda s: F.struct(s["start"].alias("start"), F.least(s["end"], size).alias("end")))
     )
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    marked = docs.select("doc_id", data.alias("data")).join(F.broadcast(marks) if few else marks, "doc_id", "left")
+    marked = docs.select("doc_id", data.alias("data")).join(broadcast_if_small(marks, "removed", 2), "doc_id", "left")
     marked = marked.select("doc_id", size.alias("n_bytes"), "data", F.coalesce(spans, none).alias("removed"))
     return marked.select("doc_id", "n_bytes", "removed", without_ranges(F.col("data"), F.col("removed")).alias("kept"))
 

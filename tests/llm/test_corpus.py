@@ -14,6 +14,7 @@ import pytest
 from leakguard.llm import (
     exact_dedup,
     html_text,
+    keyed,
     licenses,
     mixing,
     near_duplicates,
@@ -178,8 +179,9 @@ def test_repeated_passages_go_byte_by_byte(docs, rows, empty, monkeypatch):
                 gone[k : k + 400] = b"\x01" * 400
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         expected[i] = (len(data), sum(gone), len(re.findall(b"\x01+", gone)), hashlib.sha256(kept).hexdigest())
-    for most in (5_000, 2):  # with one shard, and with anchors split over shards
+    for most, broadcast in ((5_000, 48 << 20), (2, 0)):  # with one shard, and with anchors split over shards and all joins shuffled
         monkeypatch.setattr(passages, "SHARD_PASSAGES", most)
+        monkeypatch.setattr(keyed, "MOST_BROADCAST_BYTES", broadcast)
         assert {r[0]: tuple(r[1:]) for r in passages.repeats_listing(docs).collect()} == expected
     assert passages.repeats_listing(empty).count() == 0
 
@@ -200,6 +202,37 @@ def test_near_copies_form_components(docs, rows, empty):
     assert near_duplicates.near_duplicate_components(empty).count() == 0
 
 
+def test_links_close_to_the_limit_are_found(spark):
+    rng = random.Random(11)
+    base, shared = [sentence(rng, 1) + str(i) for i in range(90)], [sentence(rng, 8) for _ in range(12)]
+    texts = []
+    for _ in range(70):  # similarities from 0.6 to 0.95, so that groups of linked documents border on each other
+        words = list(base)
+        for at in rng.sample(range(90), rng.randint(0, 3)):
+            words[at] = rng.choice("xyz")
+        texts.append(" ".join(words))
+    texts += [" ".join(rng.sample(shared, 6)) for _ in range(60)]
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in map(str.split, texts)]
+    first = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            old, new = sorted((first[a], first[b]), reverse=True)
+            first = [new if c == old else c for c in first]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_components(table).collect()} == dict(enumerate(first))
+    assert len(set(first)) > 5
+
+
+def test_texts_that_share_sentences_form_no_pairs_across_groups(spark, monkeypatch):
+    rng, seen, verify = random.Random(12), [], near_duplicates.verified
+    sentences = [sentence(rng, 12) for _ in range(40)]
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, sets: seen.append(pairs.distinct().count()) or verify(pairs, sets))
+    for n in (150, 300):
+        table = spark.createDataFrame([(i, " ".join(rng.sample(sentences, 20))) for i in range(n)], "doc_id long, text string")
+        assert near_duplicates.near_duplicate_components(table).where("component_id <> doc_id").count() == 0
+    assert seen[1] == seen[3] == 0 < seen[0]
+
+
 def test_personal_data_and_the_words_that_give_it_away(spark, empty):
     # Addresses, numbers and names are made up for this test.
     texts = [f"Call Zorkblatt at zed@mail.example {i}" for i in range(3)]
