@@ -9,16 +9,6 @@ from leakguard.session import shuffle_partitions
 
 HOT_SHARE = 1000
 MOST_BROADCAST_ROWS = 200_000  # keys of some tens of bytes: a few MB
-MOST_BROADCAST_BYTES = 48 << 20
-
-
-def broadcast_if_small(df: DataFrame, listed: str, item_fields: int) -> DataFrame:
-    """A stored table whose rows hold lists of structs, marked to travel to the other side of a join if its bytes are few.
-
-    Beyond MOST_BROADCAST_BYTES both sides of the join are shuffled.
-    """
-    rows, items = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size(listed)), F.lit(0))).first()
-    return F.broadcast(df) if 64 * rows + (16 + 8 * item_fields) * items <= MOST_BROADCAST_BYTES else df
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, matching: Column) -> DataFrame:

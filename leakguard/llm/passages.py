@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakguard.llm.keyed import broadcast_if_small, join_per_key, without_keys
+from leakguard.llm.keyed import join_per_key, without_keys
 from leakguard.llm.stored import stored
 from leakguard.llm.text import whole_text
 from leakguard.operators.materialize import cut_lineage
@@ -156,7 +156,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut_out(wanted: DataFrame, *columns: str) -> DataFrame:
         """The passages of ``wanted`` (doc_id, first, last, ...), read from the texts."""
         by_doc = cut_lineage(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", *columns)).alias("w")))
-        listed = texts.join(broadcast_if_small(by_doc, "w", 2 + len(columns)), "doc_id").select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("w").alias("w"))
+        # The lists grow with their documents, so they are not broadcast: both sides meet by doc_id.
+        listed = texts.join(by_doc, "doc_id").select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("w").alias("w"))
         passage = F.substring("text", (F.col("w.first") + 1).cast("int"), (F.col("w.last") - F.col("w.first") + length).cast("int"))
         return listed.select("doc_id", "w.*", passage.alias("passage"))
 
@@ -232,7 +233,7 @@ def strip_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.transform("removed", lambda s: F.struct(s["start"].alias("start"), F.least(s["end"], size).alias("end")))
     )
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    marked = docs.select("doc_id", data.alias("data")).join(broadcast_if_small(marks, "removed", 2), "doc_id", "left")
+    marked = docs.select("doc_id", data.alias("data")).join(marks, "doc_id", "left")
     marked = marked.select("doc_id", size.alias("n_bytes"), "data", F.coalesce(spans, none).alias("removed"))
     return marked.select("doc_id", "n_bytes", "removed", without_ranges(F.col("data"), F.col("removed")).alias("kept"))
 
