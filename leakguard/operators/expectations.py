@@ -41,7 +41,8 @@ def enforce(df: DataFrame, dataset: str, expectations: list[Expectation]) -> Dat
     for e in expectations:
         if e.action == "fail":
             stop = F.raise_error(F.lit(f"expectation {dataset}.{e.name} failed: {e.condition}")).cast("boolean")
-            out = out.where(F.when(e.passes(), F.lit(True)).otherwise(stop))
+            # A condition on the row's number stays where it is: Spark would move others to the inputs, whose rows may fail it.
+            out = out.where(F.when(e.passes(), F.monotonically_increasing_id() >= 0).otherwise(stop))
     return out
 
 
