@@ -351,3 +351,16 @@ def test_page_layout():
 )
 def test_broken_pages_keep_their_text(page, text):
     assert html_text.page_text(page) == text
+
+
+def test_good_documents_of_a_bad_host_are_rejected(spark):
+    # Hosts and texts are made up for this test: one host has hardly anything but scraps.
+    rng = random.Random(13)
+    rows = [(sentence(rng, 40), f"good{n % 8}") for n in range(160)] + [("too short", "bad")] * 97 + [(sentence(rng, 40), "bad") for _ in range(3)]
+    rows.append((sentence(rng, 40) + " #*$ <>", None))
+    table = spark.createDataFrame([(i, text, source) for i, (text, source) in enumerate(rows)], "doc_id long, text string, source string")
+    listed = {r["doc_id"]: r for r in quality.quality_listing(table).collect()}
+    assert {i for i, r in listed.items() if r["kept"]} == {*range(160), 260}
+    assert [listed[i]["base_failed"] for i in (257, 258, 259)] == [False] * 3
+    assert listed[260]["n_symbols"] == 5
+    assert {r["doc_id"] for r in quality.good_documents(table).collect()} == {*range(160), 260}
