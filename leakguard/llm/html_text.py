@@ -8,6 +8,7 @@ line up.  Work and memory are linear in the length of a page, however its tags n
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -49,12 +50,15 @@ PARAGRAPH = ({"p"}, {"td", "th", "caption", "button", "table"})
 
 TAG = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*+))")
 ATTRIBUTE = re.compile(r"""[\s/]*+([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?+""")
-SPAN = re.compile(r"[1-9][0-9]{0,2}(?![0-9])|")
+SPAN = re.compile(r"\s*0*([0-9]{0,5})")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!important\s*)?(?:;|$)", re.I)
-MOST_INDENT = 40
-MOST_NESTED_TABLES = 8
-MOST_ALIGNED = 400  # columns that begin further right are set apart by spaces only
+MOST_SPAN = 1000  # as browsers have it
+MOST_INDENT = 40  # text nested deeper begins here, or white space could grow with the square of a page
+WRAPS = 80  # a line longer than this runs over several in a cell
+# A table's columns line up wherever they begin if its full grid is at most so many times its text, else up to MOST_ALIGNED.
+MOST_PADDING = 8
+MOST_ALIGNED = 400
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
@@ -85,13 +89,23 @@ def tokens(page: str) -> Iterator[tuple[str, str, dict[str, str]]]:
         yield "text", unescape(page[at:]), {}
 
 
+@dataclass
+class Inset:
+    """Two or more lines that stand within others: ``lead`` is before the first of them, ``indent`` spaces before the rest."""
+
+    lead: str
+    indent: int
+    lines: list[str | Inset]
+
+
 class Flow:
     """Lines of text that run from top to bottom: a page or a table cell."""
 
     def __init__(self) -> None:
-        self.lines: list[str] = []
+        self.lines: list[str | Inset] = []
         self.line: list[str] = []
         self.indent, self.marker, self.apart = 0, "", False
+        self.has_blocks = False
 
     def write(self, text: str, preserve: bool = False) -> None:
         if preserve:
@@ -112,46 +126,98 @@ class Flow:
         if text or keep_empty:
             self.add(text)
 
-    def add(self, text: str) -> None:
+    def add(self, content: str | list[str | Inset]) -> None:
         if self.apart and self.lines:
             self.lines.append("")
         indent = min(self.indent, MOST_INDENT)
-        self.lines.append((self.marker.rjust(indent) + text).rstrip(" "))
+        lead = self.marker.rjust(indent)
+        self.lines.append((lead + content).rstrip(" ") if isinstance(content, str) else Inset(lead, indent, content))
         self.apart, self.marker = False, ""
 
     def block(self, spaced: bool) -> None:
         """End the current block; the next one is ``spaced`` from it by an empty line."""
         self.end_line()
         self.apart = self.apart or spaced
+        self.has_blocks = True
+
+    def content(self) -> str | list[str | Inset]:
+        return self.lines[0] if len(self.lines) == 1 and isinstance(self.lines[0], str) else self.lines
+
+
+def written(lines: list[str | Inset]) -> Iterator[str]:
+    """The lines from top to bottom, those of insets in their place."""
+    stack, lead = [(iter(lines), 0)], None
+    while stack:
+        inside, indent = stack[-1]
+        item = next(inside, None)
+        if item is None:
+            stack.pop()
+            continue
+        before = " " * indent if lead is None else lead
+        if isinstance(item, str):
+            yield (before + item).rstrip(" ")
+            lead = None
+        else:
+            lead = before + item.lead
+            stack.append((iter(item.lines), min(indent + item.indent, MOST_INDENT)))
+
+
+Row = list[tuple[int, Flow]]  # columns spanned by each cell, and the cell
+
 
+def stands_side_by_side(row: Row) -> bool:
+    """Cells of one line each do, and cells of short lines with only line breaks between them; others are read one by one."""
+    several = [cell for _, cell in row if cell.lines and not isinstance(cell.content(), str)]
+    if any(cell.has_blocks for cell in several):
+        return False
+    return not several or all(len(line) <= WRAPS for _, cell in row for line in cell.lines)
 
-def table_lines(rows: list[list[tuple[int, list[str]]]]) -> Iterator[str]:
-    """Rows of (columns spanned, lines of a cell): cells of one line each are aligned, others follow one another."""
+
+def table_lines(rows: list[Row]) -> list[str | Inset]:
+    """Rows whose cells stand side by side are aligned by column; the cells of others follow one another."""
+    aligned = [stands_side_by_side(row) for row in rows]
     widths: Counter[int] = Counter()
-    for row in rows:
+    height = text = 0
+    for row in itertools.compress(rows, aligned):
         column = 0
         for span, cell in row:
-            if span == 1 and len(cell) == 1:
-                widths[column] = max(widths[column], len(cell[0]))
+            if span == 1 and cell.lines:
+                widths[column] = max(widths[column], *map(len, cell.lines))
+            text += sum(map(len, cell.lines))
             column += span
+        height += max((len(cell.lines) for _, cell in row), default=0)
     starts, left = {}, 0
     for column in sorted(widths):
         starts[column] = left
         left += widths[column] + 2
-    for row in rows:
-        if any(len(cell) > 1 for _, cell in row):
-            yield from (line for _, cell in row for line in cell)
+    furthest = left if left * height <= MOST_PADDING * text else MOST_ALIGNED
+    lines: list[str | Inset] = []
+    for row, is_aligned in zip(rows, aligned, strict=True):
+        if is_aligned:
+            lines += aligned_lines(row, starts, furthest)
             continue
-        parts: list[str] = []
-        length = column = 0
-        for span, cell in row:
-            if cell:
-                pad = max(2 if length else 0, min(starts.get(column, 0), MOST_ALIGNED) - length)
-                parts += [" " * pad, cell[0]]
-                length += pad + len(cell[0])
-            column += span
-        if parts:
-            yield "".join(parts)
+        for _, cell in row:
+            if cell.lines:
+                content = cell.content()
+                lines.append(content if isinstance(content, str) else Inset("", 0, content))
+    return lines
+
+
+def aligned_lines(row: Row, starts: dict[int, int], furthest: int) -> list[str]:
+    parts: list[list[str]] = []
+    lengths: list[int] = []
+    column = 0
+    for span, cell in row:
+        for k, line in enumerate(cell.lines):
+            if k == len(parts):
+                parts.append([])
+                lengths.append(0)
+            if line:
+                pad = max(2 if lengths[k] else 0, min(starts.get(column, 0), furthest) - lengths[k])
+                parts[k] += [" " * pad, line]
+                lengths[k] += pad + len(line)
+        column += span
+    return ["".join(part) for part in parts]
 
 
 @dataclass
@@ -160,7 +226,6 @@ class Element:
     hides: bool
     span: int = 1
     items: int | None = None  # the last item's number, in an ordered list
-    flat: bool = False  # part of a table nested so deep that its cells are laid out as blocks
 
 
 class Renderer:
@@ -168,7 +233,7 @@ class Renderer:
 
     def __init__(self) -> None:
         self.flows = [Flow()]
-        self.tables: list[list[list[tuple[int, list[str]]]]] = []
+        self.tables: list[list[Row]] = []
         self.path: list[Element] = []
         self.open: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open in the path
         self.hidden = 0
@@ -203,9 +268,9 @@ class Renderer:
         if tag in VOID:
             return
         hides = tag in NOT_DISPLAYED or "hidden" in attributes or bool(UNSEEN.search(attributes.get("style", "")))
-        element = Element(tag, hides, flat=len(self.open["table"]) > MOST_NESTED_TABLES)
+        element = Element(tag, hides)
         self.hidden += element.hides
-        if (tag in BLOCKS or element.flat and tag in ("td", "th")) and not self.hidden:
+        if tag in BLOCKS and not self.hidden:
             flow.block(self.is_spaced(tag))
         if tag in INDENTED:
             flow.indent += 2
@@ -213,14 +278,12 @@ class Renderer:
             element.items = 0
         elif tag == "li" and not self.hidden:
             flow.marker = self.marker()
-        elif element.flat:
-            pass
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr":
             self.tables[-1].append([])
         elif tag in ("td", "th"):
-            element.span = int(SPAN.match(attributes.get("colspan", ""))[0] or 1)
+            element.span = min(int(SPAN.match(attributes.get("colspan", ""))[1] or 1), MOST_SPAN)
             self.flows.append(Flow())
         self.open[tag].append(len(self.path))
         self.path.append(element)
@@ -245,16 +308,17 @@ class Renderer:
         element = self.path.pop()
         tag = element.tag
         self.open[tag].pop()
-        if tag in ("td", "th") and not element.flat:
+        if tag in ("td", "th"):
             cell = self.flows.pop()
             cell.end_line()
-            self.tables[-1][-1].append((element.span, cell.lines))
+            self.tables[-1][-1].append((element.span, cell))
         flow = self.flows[-1]
         if tag in BLOCKS and not self.hidden:
             flow.block(self.is_spaced(tag))
-        if tag == "table" and not element.flat:
-            for line in table_lines(self.tables.pop()):
-                flow.add(line)
+        if tag == "table":
+            lines = table_lines(self.tables.pop())
+            if lines:
+                flow.add(lines[0] if len(lines) == 1 and isinstance(lines[0], str) else lines)
             flow.block(spaced=True)
         elif tag == "li":
             flow.marker = ""
@@ -276,7 +340,7 @@ def page_text(page: str) -> str:
     while renderer.path:
         renderer.pop()
     renderer.flows[0].end_line()
-    return "\n".join(renderer.flows[0].lines).strip("\n")
+    return "\n".join(written(renderer.flows[0].lines)).strip("\n")
 
 
 @F.pandas_udf(T.StringType())

@@ -35,11 +35,17 @@ NO_HOLDER = (
     "also|and|are|disclaimers?|doctrines|if|in|interests?|is|laws?|licenses?|licences?|like|lines?|holders?|notices?|of|on|or|owners?|"
     "ownership|patent|permissions?|resulting|statements?|those|to|treaty|treaties"
 )
-# A lone "(c)" may also be the third item of a list, so without a year the line must be short and end its paragraph.
+# Words that licence sentences hold and lists of holders do not: a long line with one of them stays.
+SENTENCE = (
+    "any|be|can|condition|conditions|do|following|granted|hereby|if|licence|licences|license|licensed|licenses|may|must|"
+    "permission|permitted|provided|redistribute|redistribution|redistributions|shall|should|software|subject|that|this|use|"
+    "warranties|warranty|when|where|which|will|work|works|you|your"
+)
+# A lone "(c)" may also be the third item of a list, so without a year the line must end its paragraph.
 COPYRIGHT_LINE = (
     r"(?m)^ *(?:copyright|c) (?:c )?(?:[0-9]{4}|by |the |year|yyyy)[^\n]*$|^ *all rights reserved *$"
-    rf"|^ *copyright (?:c |(?!(?:{NO_HOLDER})\b))[^\n]{{1,100}}$"
-    r"|^ *c [^\n]{1,60}$(?=\n *(?:\n|copyright |c |all rights )|\z)"
+    rf"|^ *copyright (?:c |(?!(?:{NO_HOLDER})\b))(?:[^\n]{{1,100}}|(?![^\n]*\b(?:{SENTENCE})\b)[^\n]+)$"
+    rf"|^ *c (?:[^\n]{{1,60}}|(?![^\n]*\b(?:{SENTENCE})\b)[^\n]+)$(?=\n *(?:\n|copyright |c |all rights )|\z)"
 )
 
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from leakguard.llm import (
     exact_dedup,
@@ -244,6 +245,39 @@ def test_personal_data_and_the_words_that_give_it_away(spark, empty):
     assert pii.personal_data_listing(empty).count() == 0
 
 
+def test_base_spans_match_plain_patterns(spark):
+    # Texts are random strings of the characters that addresses and numbers are made of.
+    rng = random.Random(17)
+    pieces = ["a", "b-c", ".", "@", "_", "%", "é", "😀", " ", "  ", "-", "(", ")", "+", "+1", "\n", "4111 1111 1111 1111", "12", "255", "256", "3.", "0"]
+    pieces += ["1.2.3.4", "10.0.255.", "x@y.z", "+1 (212) 555-01", "+44 20", "5555"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 60))) for _ in range(1500)]
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def passes(kind: str, found: str) -> bool:
+        digits = [int(d) for d in re.findall("[0-9]", found)]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            doubled = [sum(divmod(2 * d, 10)) if k % 2 else d for k, d in enumerate(reversed(digits))]
+            return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    listed = {r["doc_id"]: r for r in pii.personal_data_listing(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    total = Counter()
+    for i, text in enumerate(texts):
+        spans = [(kind, m.start(), m.end()) for kind, p in patterns.items() for m in re.finditer(p, text) if passes(kind, m[0])]
+        counts = Counter(kind for kind, *_ in spans)
+        total += counts
+        assert [listed[i][f"n_{kind}"] for kind in patterns] == [counts[kind] for kind in patterns], text
+        assert listed[i]["base_sha256"] == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest(), text
+    assert min(total[kind] for kind in patterns) > 20
+
+
 def test_a_telling_word_is_marked_in_every_text(spark):
     # Addresses and names are made up for this test.
     texts = [f"Call Zorkblatt at zed@mail.example {i}" for i in range(3)]
@@ -327,12 +361,14 @@ def test_copyright_lines_go_whatever_the_holder(spark):
     # The holders are made up for this test.
     mit = FULL_TEXTS["MIT"][2]
     heads = ["Copyright (c) Some Corporation.", "Copyright Some.js contributors. All rights reserved.", "(c) Some Firm", "© Some Firm\n© 2020 Other"]
+    many = ", ".join(f"Firm Number {chr(65 + k)}" for k in range(12)) + " and contributors"
+    heads += [f"Copyright {many}", f"Copyright (c) {many}", f"(c) {many}"]
     texts = [f"{head}\n\n{mit}" for head in heads]
     texts += ["\n\n".join(textwrap.fill(part, width) for part in mit.split("\n\n")) for width in range(30, 100)]
     texts += ["\n\n".join(textwrap.fill(part, width) for part in FULL_TEXTS["BSD-3-Clause"][1].split("\n\n")) for width in range(30, 100)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = [r["license_id"] for r in licenses.find_licenses(table).orderBy("doc_id").collect()]
-    assert found == ["MIT"] * 74 + ["BSD-3-Clause"] * 70
+    assert found == ["MIT"] * 77 + ["BSD-3-Clause"] * 70
 
 
 def test_page_layout():
@@ -345,6 +381,39 @@ def test_page_layout():
     ]
 
 
+def test_cells_of_several_lines_stay_in_their_columns():
+    page = """<table><tr><th>Name<th>Address<th>Age<tr><td>Bo<td>1 Road<br>Town<td>12<tr><td colspan=2000>all
+      <tr><td>Al<td>2 Way<td>7</table>"""
+    assert html_text.page_text(page).split("\n") == [
+        "Name  Address  Age", "Bo    1 Road   12", "      Town", "all", "Al    2 Way    7",
+    ]
+
+
+def test_cells_with_blocks_are_read_one_by_one():
+    page = "<ul><li><table><tr><td><p>a<p>b<td>c<ol><li>d<li>e</ol></table><li>z</ul>"
+    assert html_text.page_text(page).split("\n") == ["- a", "", "  b", "  c", "  1. d", "  2. e", "", "- z"]
+
+
+def test_tables_align_at_any_depth_and_width():
+    inner = "<tr><td>x<td>y<tr><td>long<td>z"
+    assert html_text.page_text("<table><tr><td>" * 12 + f"<table>{inner}</table>") == "x     y\nlong  z"
+    wide = html_text.page_text("<table>" + "".join(f"<tr><td>{'w' * n}<td>{'v' * 300}<td>end" for n in (500, 480)))
+    assert [line.index("end") for line in wide.split("\n")] == [804, 804]
+
+
+def test_deep_tables_keep_all_their_text():
+    text = html_text.page_text("".join(f"<table><td>{k}" for k in range(20_000)))
+    assert text.split() == [str(k) for k in range(20_000)]
+
+
+def test_pages_table(spark):
+    schema = "page_id long, url string, html string, text int, n_chars string"
+    table = spark.createDataFrame([(1, "u", "<p>One</p>", 7, "x"), (1, "u", "<p>One</p>", 7, "x"), (2, None, None, None, None), (None, "v", "", 0, "")], schema)
+    expected = [(None, "v", "", 0), (1, "u", "One", 3), (1, "u", "One", 3), (2, None, None, None)]
+    assert [tuple(r) for r in html_text.extract_text(table).orderBy(F.col("page_id").asc_nulls_first()).collect()] == expected
+    assert html_text.extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [("", ""), ("<", "<"), ("<a", ""), ("<!--x", ""), ("<td>x</td></table>", "x"), ("<table><table><td>x", "x"), ("</p>x", "x"), ("<div>" * 5000 + "x", "x")],
