@@ -20,11 +20,13 @@ from leakguard.plans.register.register import register_checks, register_from_che
 from leakguard.plans.register.scorecard import scorecard_from
 from leakguard.sources.tables import read_table
 
+Computed = tuple[DataFrame, DataFrame]  # register and scorecard
+
 CONCENTRATION_SHARE = 0.10
 SPIKE_EXCEPTIONS = 3  # anomalies of the highest band that make a customer's alert severe
 
 
-def _register_and_card(spark: SparkSession, source_dir: str, as_of: str) -> tuple[DataFrame, DataFrame]:
+def _register_and_card(spark: SparkSession, source_dir: str, as_of: str) -> Computed:
     accounts = read_table(spark, source_dir, "accounts")
     checks = register_checks(spark, source_dir, as_of)
     register = register_from_checks(checks, accounts)
@@ -32,10 +34,13 @@ def _register_and_card(spark: SparkSession, source_dir: str, as_of: str) -> tupl
 
 
 def emerging_leakage(spark: SparkSession, source_dir: str, customer_id: int | None = None, min_score: float = 0.0,
-                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Customers with emerging leakage: anomaly signal plus scorecard health, graded CRITICAL/ELEVATED/WATCH."""
+                     as_of: str = DEFAULT_AS_OF, computed: Computed | None = None) -> DataFrame:
+    """Customers with emerging leakage: anomaly signal plus scorecard health, graded CRITICAL/ELEVATED/WATCH.
+
+    ``computed`` is the register and the scorecard of ``as_of``, where a caller has them stored.
+    """
     scores = anomaly_scoring(spark, source_dir, as_of=as_of).where(F.col("customer_id").isNotNull())
-    _, card = _register_and_card(spark, source_dir, as_of)
+    _, card = computed or _register_and_card(spark, source_dir, as_of)
     per = scores.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("scored_exceptions"),
         F.count_if(F.col("band") == "HIGH").cast("bigint").alias("high_band_exceptions"),
@@ -61,9 +66,12 @@ def emerging_leakage(spark: SparkSession, source_dir: str, customer_id: int | No
 
 
 def leakage_alerts(spark: SparkSession, source_dir: str, alert_type: str | None = None, floor: float = 0.0,
-                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Alerts of three types above a dollar floor: anomaly spike, forecast breach, concentration risk."""
-    register, _ = _register_and_card(spark, source_dir, as_of)
+                   as_of: str = DEFAULT_AS_OF, computed: Computed | None = None) -> DataFrame:
+    """Alerts of three types above a dollar floor: anomaly spike, forecast breach, concentration risk.
+
+    ``computed`` is the register and the scorecard of ``as_of``, where a caller has them stored.
+    """
+    register, _ = computed or _register_and_card(spark, source_dir, as_of)
     total = register.agg(F.sum("amount_at_risk").alias("total")).withColumn("_one", F.lit(1))
     per_customer = register.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min("account_name").alias("account_name"), F.sum("amount_at_risk").alias("amount"))
@@ -106,10 +114,21 @@ def leakage_alerts(spark: SparkSession, source_dir: str, alert_type: str | None
     )
 
 
+def direction(now: F.Column, before: F.Column) -> F.Column:
+    return F.when(now > before, "up").when(now < before, "down").otherwise("flat")
+
+
 def risk_scan(spark: SparkSession, source_dir: str, check_type: str | None = None, tier: str | None = None,
-              as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Long-form proactive scan rows: category, metric, value, trend, detail."""
-    register, card = _register_and_card(spark, source_dir, as_of)
+              as_of: str = DEFAULT_AS_OF, computed: Computed | None = None, previous: DataFrame | None = None) -> DataFrame:
+    """Long-form proactive scan rows: category, metric, value, trend, detail.
+
+    The trend (up, down or flat) compares a value with that of ``previous``, an
+    earlier scan.  A metric that it does not have is ``new``, and without an
+    earlier scan n/a, save for the forecast and the open cases, whose own
+    history tells the trend.  ``computed`` is the register and the scorecard
+    of ``as_of``, where a caller has them stored.
+    """
+    register, card = computed or _register_and_card(spark, source_dir, as_of)
     if check_type is not None:
         register = register.where(F.col("check_type") == F.lit(check_type))
     if tier is not None:
@@ -128,21 +147,33 @@ def risk_scan(spark: SparkSession, source_dir: str, check_type: str | None = Non
     flags = forecast_anomaly_flags(spark, source_dir)
     latest = flags.agg(F.max_by(F.struct("revenue_month", "forecast_deviation_pct", "sensitivity_flag"), "revenue_month").alias("l"))
     fc_rows = row(latest, "forecast", F.lit("latest_month.deviation_pct"), F.col("l.forecast_deviation_pct"),
-                  F.when(F.col("l.forecast_deviation_pct") > 0, "up").when(F.col("l.forecast_deviation_pct") < 0, "down").otherwise("flat"),
+                  direction(F.col("l.forecast_deviation_pct"), F.lit(0)),
                   F.concat(F.date_format("l.revenue_month", "MMM-yy"), F.lit(" "), F.col("l.sensitivity_flag")))
     coll = collections_view(spark, source_dir, as_of).agg(F.sum("amount_90_plus").alias("v"), F.count_if(F.col("amount_90_plus") > 0).alias("n"))
     coll_rows = row(coll, "collections", F.lit("outstanding_90_plus"), F.col("v"), F.lit("n/a"),
                     F.concat(F.col("n").cast("string"), F.lit(" customers 90+ days")))
-    cases = case_lifecycle_fold(spark, source_dir).agg(F.count_if(~F.col("closed")).alias("open"), F.count(F.lit(1)).alias("n"))
-    case_rows = row(cases, "cases", F.lit("open_cases"), F.col("open"), F.lit("n/a"),
+    # A case that is closed was so since its last update, so one still open or updated since then was open a month ago.
+    month_ago = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 30 DAYS")
+    was_open = (F.col("opened_ts") <= month_ago) & (~F.col("closed") | (F.col("updated_ts") > month_ago))
+    cases = case_lifecycle_fold(spark, source_dir).agg(
+        F.count_if(~F.col("closed")).alias("open"), F.count_if(was_open).alias("before"), F.count(F.lit(1)).alias("n"))
+    case_rows = row(cases, "cases", F.lit("open_cases"), F.col("open"), direction(F.col("open"), F.col("before")),
                     F.concat(F.col("n").cast("string"), F.lit(" cases in total")))
-    return union_all([reg_rows, card_rows, fc_rows, coll_rows, case_rows])
+    rows = union_all([reg_rows, card_rows, fc_rows, coll_rows, case_rows])
+    if previous is None:
+        return rows
+    before = previous.select("category", "metric", F.col("value").alias("before"), F.lit(True).alias("known"))
+    own = F.when(F.col("trend") == "n/a", "new").otherwise(F.col("trend"))
+    trend = F.when(F.col("known"), direction(F.col("value"), F.col("before"))).otherwise(own)
+    return rows.join(before, ["category", "metric"], "left").select("category", "metric", "value", trend.alias("trend"), "detail")
 
 
 def proactive_scan_run(spark: SparkSession, source_dir: str, location: str | None = None,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily proactive run: the proactive functions in six phases, each output stored as a table.
 
+    The register and the scorecard are computed once and read back by the
+    detections and the scan; the scan's trends are against the run before.
     Returns one row per function with its phase, step, stored row count and
     table location.
     """
@@ -163,6 +194,13 @@ def proactive_scan_run(spark: SparkSession, source_dir: str, location: str | Non
 
     root = location or storage.work_location(
         spark, "proactive", hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12])
+
+    def stored(name: str) -> DataFrame | None:
+        return storage.read_current(spark, f"{root}/{name}")
+
+    def computed() -> Computed:
+        return stored("leakage_register"), stored("customer_scorecard")
+
     phases = [
         ("1-reconcile", [("leakage_register", lambda: leakage_register(spark, source_dir, as_of)),
                          ("customer_scorecard", lambda: customer_scorecard(spark, source_dir, as_of)),
@@ -171,10 +209,10 @@ def proactive_scan_run(spark: SparkSession, source_dir: str, location: str | Non
                           ("priority_distribution", lambda: priority_distribution(spark, source_dir, as_of)),
                           ("hypothesis_confidence", lambda: decisions.hypothesis_confidence(spark, source_dir, as_of)),
                           ("adaptive_triage", lambda: decisions.adaptive_triage(spark, source_dir, as_of))]),
-        ("3-detect", [("emerging_leakage", lambda: emerging_leakage(spark, source_dir, as_of=as_of)),
-                      ("leakage_alerts", lambda: leakage_alerts(spark, source_dir, as_of=as_of)),
+        ("3-detect", [("emerging_leakage", lambda: emerging_leakage(spark, source_dir, as_of=as_of, computed=computed())),
+                      ("leakage_alerts", lambda: leakage_alerts(spark, source_dir, as_of=as_of, computed=computed())),
                       ("rate_drift", lambda: rate_drift(spark, source_dir))]),
-        ("4-scan", [("risk_scan", lambda: risk_scan(spark, source_dir, as_of=as_of)),
+        ("4-scan", [("risk_scan", lambda: risk_scan(spark, source_dir, as_of=as_of, computed=computed(), previous=stored("risk_scan"))),
                     ("contract_compliance_scan", lambda: contract_compliance_scan(spark, source_dir)),
                     ("rootcause_breakdown", lambda: rootcause_breakdown(spark, source_dir, as_of=as_of)),
                     ("register_kpis", lambda: register_kpis(spark, source_dir, as_of))]),
