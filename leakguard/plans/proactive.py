@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leakguard import DEFAULT_AS_OF
 from leakguard.operators.expectations import union_all
 from leakguard.plans.anomaly.scoring import anomaly_scoring
-from leakguard.plans.cases.fold import case_lifecycle_fold
+from leakguard.plans.cases.fold import fold_case_events
 from leakguard.plans.checks.receivables import collections_view
 from leakguard.plans.forecast.series import forecast_anomaly_flags
 from leakguard.plans.register.register import register_checks, register_from_checks
@@ -152,11 +152,13 @@ def risk_scan(spark: SparkSession, source_dir: str, check_type: str | None = Non
     coll = collections_view(spark, source_dir, as_of).agg(F.sum("amount_90_plus").alias("v"), F.count_if(F.col("amount_90_plus") > 0).alias("n"))
     coll_rows = row(coll, "collections", F.lit("outstanding_90_plus"), F.col("v"), F.lit("n/a"),
                     F.concat(F.col("n").cast("string"), F.lit(" customers 90+ days")))
-    # A case that is closed was so since its last update, so one still open or updated since then was open a month ago.
+    events = read_table(spark, source_dir, "case_events")
     month_ago = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 30 DAYS")
-    was_open = (F.col("opened_ts") <= month_ago) & (~F.col("closed") | (F.col("updated_ts") > month_ago))
-    cases = case_lifecycle_fold(spark, source_dir).agg(
-        F.count_if(~F.col("closed")).alias("open"), F.count_if(was_open).alias("before"), F.count(F.lit(1)).alias("n"))
+    states = fold_case_events(events).select("closed", F.lit(False).alias("earlier")).unionAll(
+        fold_case_events(events.where(F.col("event_ts") <= month_ago)).select("closed", F.lit(True)))
+    cases = states.agg(
+        F.count_if(~F.col("closed") & ~F.col("earlier")).alias("open"), F.count_if(~F.col("closed") & F.col("earlier")).alias("before"),
+        F.count_if(~F.col("earlier")).alias("n"))
     case_rows = row(cases, "cases", F.lit("open_cases"), F.col("open"), direction(F.col("open"), F.col("before")),
                     F.concat(F.col("n").cast("string"), F.lit(" cases in total")))
     rows = union_all([reg_rows, card_rows, fc_rows, coll_rows, case_rows])
