@@ -1,8 +1,9 @@
 """Fitted revenue forecasts with an 80% prediction interval, one model per series.
 
 Each series (total revenue, or one customer's revenue) is a handful of
-monthly rows, so it is fitted inside one grouped pandas function; many
-series are fitted in parallel, one group per series.  Model: least-squares
+monthly rows.  The total is fitted inside one grouped pandas function; the
+many series of the customers are fitted by built-in functions, as a Python
+call for each would take far longer than the fit.  Model: least-squares
 linear trend on the month index; interval = forecast +/- z * s * sqrt(1 +
 1/n + (t - mean t)^2 / Sxx), lower bound floored at zero.  Months from the
 first observed month to the horizon are produced, in-sample months
@@ -83,13 +84,47 @@ def customer_revenue_series(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fit_all_series(series: DataFrame, horizon_end: str = HORIZON_END) -> DataFrame:
+    """``fit_series`` for every series of ``series``, which has one row per series and month."""
+    def number(month: F.Column) -> F.Column:
+        return (F.year(month) * 12 + F.month(month) - 12 * 2000).cast("double")
+
+    t, horizon = number(F.col("revenue_month")), F.trunc(F.lit(horizon_end).cast("date"), "month")
+    y = F.when(~F.isnan("actual_revenue"), F.col("actual_revenue"))
+    seen_t, n, sxx = F.when(y.isNotNull(), t), F.col("n"), F.col("sxx")
+    fits = series.where(F.col("revenue_month").isNotNull()).groupBy("series").agg(
+        F.min("revenue_month").alias("first_month"),
+        # As many entries as the series has months.
+        F.map_from_entries(F.collect_list(F.when(y.isNotNull(), F.struct(t.alias("t"), y.alias("y"))))).alias("actual"),
+        F.count(y).alias("n"), F.avg(seen_t).alias("mean_t"), F.avg(y).alias("mean_y"),
+        F.regr_sxx(y, t).alias("sxx"), F.regr_sxy(y, t).alias("sxy"), F.regr_syy(y, t).alias("syy"),
+    ).where(F.col("first_month") <= horizon)
+    fits = fits.withColumn("trend", F.coalesce((n >= 3) & (sxx > 0), F.lit(False)))
+    fits = fits.withColumn("slope", F.when(F.col("trend"), F.col("sxy") / sxx).otherwise(0.0))
+    squares = F.greatest(F.col("syy") - F.when(F.col("trend"), F.col("slope") * F.col("sxy")).otherwise(0.0), F.lit(0.0))
+    spread = F.when(n > 1, F.sqrt(squares / F.when(F.col("trend"), n - 2).otherwise(n - 1))).otherwise(0.0)
+    months = fits.select(
+        "series", "mean_t", "mean_y", "sxx", "trend", "slope", spread.alias("spread"), "n", "actual",
+        F.explode(F.sequence(F.trunc("first_month", "month"), horizon, F.expr("INTERVAL 1 MONTH"))).alias("revenue_month"))
+    away = number(F.col("revenue_month")) - F.col("mean_t")
+    widening = F.when(F.col("trend"), F.sqrt(1 + 1 / F.col("n") + away * away / sxx)).otherwise(1.0)
+    out = months.select(
+        "series", "revenue_month", F.try_element_at("actual", number(F.col("revenue_month"))).alias("actual_revenue"),
+        (F.col("mean_y") + F.col("slope") * away).alias("forecast_revenue"), (Z80 * F.col("spread") * widening).alias("half"))
+    forecast, seen = F.col("forecast_revenue"), F.col("actual_revenue")
+    lower = F.when(forecast.isNotNull(), F.greatest(forecast - F.col("half"), F.lit(0.0)))
+    upper = forecast + F.col("half")
+    return out.select(
+        "series", "revenue_month", "actual_revenue", "forecast_revenue", lower.alias("forecast_lower_bound"),
+        upper.alias("forecast_upper_bound"), seen.isNotNull().alias("in_sample"),
+        F.coalesce((seen < lower) | (seen > upper), F.lit(False)).alias("outside_band"))
+
+
 def revenue_forecast_per_account(spark: SparkSession, source_dir: str, horizon_end: str = HORIZON_END) -> DataFrame:
-    """One forecast per customer series, fitted in parallel; flags each customer's months outside its band.
+    """One forecast per customer series; flags each customer's months outside its band.
 
-    Monthly aggregation happens before grouping, so each group holds one
+    Monthly aggregation happens before grouping, so each series has one
     row per month however many ledger lines the customer has.
     """
-    series = customer_revenue_series(spark, source_dir).select(
-        F.col("customer_id").cast("string").alias("series"), "revenue_month", "actual_revenue")
-    fitted = series.groupBy("series").applyInPandas(lambda pdf: fit_series(pdf, horizon_end), FORECAST_SCHEMA)
-    return fitted.select(F.col("series").cast("bigint").alias("customer_id"), *[c for c in fitted.columns if c != "series"])
+    fitted = fit_all_series(customer_revenue_series(spark, source_dir).withColumnRenamed("customer_id", "series"), horizon_end)
+    return fitted.withColumnRenamed("series", "customer_id")
