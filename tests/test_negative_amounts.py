@@ -2,7 +2,7 @@
 
 import pytest
 
-from leakguard.plans.register import identity, register
+from leakguard.plans.register import identity, register, scorecard
 from tests.tables import write_tables
 
 
@@ -29,3 +29,13 @@ def test_the_register_itself_stops(spark, tables):
 def test_the_negative_amount_is_kept(spark, tables):
     amounts = {r["reference_id"]: r["amount_at_risk"] for r in identity.exception_identity(spark, tables).collect()}
     assert amounts == {f"INV-{i}": 100.0 * i if i else -50.0 for i in range(25)}
+
+
+READERS = [
+    (scorecard.customer_scorecard, 25),
+]
+
+
+@pytest.mark.parametrize("reader,rows", READERS)
+def test_readers_get_all_exceptions(spark, tables, reader, rows):
+    assert reader(spark, tables).count() == rows
