@@ -2,7 +2,7 @@
 
 import pytest
 
-from leakguard.plans.register import identity, register, scorecard
+from leakguard.plans.register import evidence, identity, register, scorecard
 from tests.tables import write_tables
 
 
@@ -33,6 +33,7 @@ def test_the_negative_amount_is_kept(spark, tables):
 
 READERS = [
     (scorecard.customer_scorecard, 25),
+    (evidence.exception_evidence, 25),
 ]
 
 
