@@ -3,6 +3,7 @@
 import pytest
 
 from leakguard.plans.cases import queries
+from leakguard.plans.claims import collections
 from leakguard.plans.register import evidence, identity, register, scorecard
 from tests.tables import write_tables
 
@@ -34,6 +35,7 @@ def test_the_negative_amount_is_kept(spark, tables):
 
 READERS = [
     (queries.case_reseed, 25),
+    (collections.collections_queue, 25),
     (scorecard.customer_scorecard, 25),
     (evidence.exception_evidence, 25),
 ]
