@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leakguard import DEFAULT_AS_OF
 from leakguard.operators.expectations import union_all
 from leakguard.operators.materialize import cut_lineage
-from leakguard.plans.register.register import leakage_register
+from leakguard.plans.register.register import register_rows
 from leakguard.sources.tables import read_table
 
 NO_PRODUCT, NO_COUNTRY = "NONE", "UNKNOWN"
@@ -54,7 +54,7 @@ def leakage_by_product_region(spark: SparkSession, source_dir: str, as_of: str =
 
     An exception is shared out in proportion to the amounts of its products, evenly if all are 0.
     """
-    register = cut_lineage(leakage_register(spark, source_dir, as_of).select("check_type", "customer_id", "amount_at_risk", "reference_id"))
+    register = cut_lineage(register_rows(spark, source_dir, as_of).select("check_type", "customer_id", "amount_at_risk", "reference_id"))
     accounts = read_table(spark, source_dir, "accounts").where(F.col("customer_id").isNotNull())
     country = accounts.groupBy("customer_id").agg(F.min(F.struct("account_id", "billing_country")).alias("a")).select("customer_id", "a.billing_country")
     products = products_behind(spark, source_dir, register)
