@@ -4,7 +4,7 @@ import pytest
 
 from leakguard.plans.cases import queries
 from leakguard.plans.claims import collections
-from leakguard.plans.register import evidence, full_register, identity, register, scorecard
+from leakguard.plans.register import evidence, full_register, identity, register, scorecard, serving
 from tests.tables import write_tables
 
 
@@ -38,6 +38,7 @@ READERS = [
     (collections.collections_queue, 25),
     (scorecard.customer_scorecard, 25),
     (evidence.exception_evidence, 25),
+    (serving.leakage_metrics, 1),
     (full_register.full_exception_register, 25),
 ]
 
