@@ -12,7 +12,7 @@ from leakguard.functions.columns import case_key
 from leakguard.operators.materialize import cut_lineage
 from leakguard.operators.ranking import global_row_number
 from leakguard.plans.cases.fold import case_lifecycle_fold, fold_case_events
-from leakguard.plans.register.register import leakage_register
+from leakguard.plans.register.register import register_rows
 from leakguard.plans.triage.priority import triage_rows
 from leakguard.sources import storage
 from leakguard.sources.tables import SCHEMAS, read_table
@@ -79,7 +79,7 @@ def low_priority_auto_resolution(spark: SparkSession, source_dir: str, as_of: st
 def recovery_verification(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Cases closed as recovered, with the exceptions that the checks still find for them."""
     reference = F.coalesce("reference_id", F.lit(""))
-    found = leakage_register(spark, source_dir, as_of).groupBy("check_type", reference.alias("reference_id")).agg(
+    found = register_rows(spark, source_dir, as_of).groupBy("check_type", reference.alias("reference_id")).agg(
         F.count(F.lit(1)).alias("exceptions"), F.coalesce(F.sum("amount_at_risk"), F.lit(0.0)).alias("amount_still_at_risk"))
     recovered = case_lifecycle_fold(spark, source_dir).where(F.col("status") == "Recovered").withColumn("reference", reference)
     same = (recovered["check_type"] == found["check_type"]) & (recovered["reference"] == found["reference_id"])
