@@ -38,6 +38,7 @@ READERS = [
     (collections.collections_queue, 25),
     (scorecard.customer_scorecard, 25),
     (evidence.exception_evidence, 25),
+    (serving.exception_queue, 25),
     (serving.leakage_metrics, 1),
     (full_register.full_exception_register, 25),
 ]
