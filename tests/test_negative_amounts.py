@@ -5,6 +5,7 @@ import pytest
 from leakguard.plans.cases import queries
 from leakguard.plans.claims import collections
 from leakguard.plans.register import evidence, full_register, identity, register, scorecard, serving
+from leakguard.plans.triage import decisions
 from tests.tables import write_tables
 
 
@@ -41,6 +42,7 @@ READERS = [
     (serving.exception_queue, 25),
     (serving.leakage_metrics, 1),
     (full_register.full_exception_register, 25),
+    (decisions.hypothesis_confidence, 25),
 ]
 
 
