@@ -4,6 +4,7 @@ import pytest
 
 from leakguard.plans.checks import contracts
 from leakguard.session import shuffle_partitions
+from leakguard.sources.tables import read_table
 from tests.tables import write_tables
 
 
@@ -23,3 +24,9 @@ def test_duplicate_billing_check(spark, tables):
     found = contracts.duplicate_billing_check(spark, tables)
     assert [(r["contract_line_id"], r["billed_lines"], r["duplicate_amount"]) for r in found.collect()] == [("CL-0", 2, 10.0)]
     assert found.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
+def test_billed_contract_lines(spark, tables):
+    billed = contracts.billed_contract_lines(read_table(spark, tables, "invoice_lines"))
+    assert billed.count() == 41
+    assert billed.rdd.getNumPartitions() == shuffle_partitions(spark)
