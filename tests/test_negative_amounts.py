@@ -2,6 +2,7 @@
 
 import pytest
 
+from leakguard.plans.anomaly import features
 from leakguard.plans.cases import queries
 from leakguard.plans.claims import collections
 from leakguard.plans.register import evidence, full_register, identity, register, scorecard, serving
@@ -43,9 +44,17 @@ READERS = [
     (serving.leakage_metrics, 1),
     (full_register.full_exception_register, 25),
     (decisions.hypothesis_confidence, 25),
+    (features.exception_features, 25),
 ]
 
 
 @pytest.mark.parametrize("reader,rows", READERS)
 def test_readers_get_all_exceptions(spark, tables, reader, rows):
     assert reader(spark, tables).count() == rows
+
+
+def test_a_negative_amount_keeps_shares_between_0_and_1(spark, tables):
+    shares = ["relative_amount", "share_of_customer_risk", "customer_largest_share"]
+    rows = {r["reference_id"]: [r[c] for c in shares] for r in features.exception_features(spark, tables).collect()}
+    assert rows["INV-0"] == [0.0, 0.0, 0.0]
+    assert all(0 < value <= 1 for reference, row in rows.items() if reference != "INV-0" for value in row)
