@@ -2,7 +2,7 @@
 
 import pytest
 
-from leakguard.plans.anomaly import features
+from leakguard.plans.anomaly import features, scoring
 from leakguard.plans.cases import queries
 from leakguard.plans.claims import collections
 from leakguard.plans.register import evidence, full_register, identity, register, scorecard, serving
@@ -45,6 +45,7 @@ READERS = [
     (full_register.full_exception_register, 25),
     (decisions.hypothesis_confidence, 25),
     (features.exception_features, 25),
+    (scoring.anomaly_scoring, 25),
 ]
 
 
