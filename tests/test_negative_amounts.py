@@ -45,6 +45,7 @@ READERS = [
     (full_register.full_exception_register, 25),
     (decisions.hypothesis_confidence, 25),
     (serving.exception_detail, 25),
+    (serving.exception_search, 25),
     (decisions.adaptive_triage, 25),
     (features.exception_features, 25),
     (scoring.anomaly_scoring, 25),
