@@ -46,6 +46,7 @@ READERS = [
     (decisions.hypothesis_confidence, 25),
     (serving.exception_detail, 25),
     (serving.exception_search, 25),
+    (serving.masked_register, 25),
     (decisions.adaptive_triage, 25),
     (features.exception_features, 25),
     (scoring.anomaly_scoring, 25),
