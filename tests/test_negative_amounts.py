@@ -48,6 +48,7 @@ READERS = [
     (serving.exception_search, 25),
     (serving.masked_register, 25),
     (decisions.adaptive_triage, 25),
+    (decisions.analyst_routing, 25),
     (features.exception_features, 25),
     (scoring.anomaly_scoring, 25),
 ]
