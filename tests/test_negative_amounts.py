@@ -2,6 +2,7 @@
 
 import pytest
 
+from leakguard.plans import briefing
 from leakguard.plans.anomaly import features, scoring
 from leakguard.plans.cases import queries
 from leakguard.plans.claims import collections
@@ -60,6 +61,11 @@ def test_readers_get_all_exceptions(spark, tables, reader, rows):
     assert reader(spark, tables).count() == rows
 
 
+@pytest.mark.parametrize("reader", [briefing.daily_briefing])
+def test_summaries_are_made(spark, tables, reader):
+    assert reader(spark, tables).count() > 0
+
+
 def test_a_negative_amount_keeps_shares_between_0_and_1(spark, tables):
     shares = ["relative_amount", "share_of_customer_risk", "customer_largest_share"]
     rows = {r["reference_id"]: [r[c] for c in shares] for r in features.exception_features(spark, tables).collect()}
