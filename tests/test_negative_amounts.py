@@ -50,6 +50,7 @@ READERS = [
     (serving.masked_register, 25),
     (decisions.adaptive_triage, 25),
     (decisions.analyst_routing, 25),
+    (decisions.investigation_path, 50),
     (features.exception_features, 25),
     (scoring.anomaly_model_train, 300),
     (scoring.anomaly_scoring, 25),
