@@ -2,7 +2,7 @@
 
 import pytest
 
-from leakguard.plans import briefing
+from leakguard.plans import briefing, proactive
 from leakguard.plans.anomaly import features, scoring
 from leakguard.plans.cases import queries
 from leakguard.plans.claims import collections
@@ -54,6 +54,7 @@ READERS = [
     (features.exception_features, 25),
     (scoring.anomaly_model_train, 300),
     (scoring.anomaly_scoring, 25),
+    (proactive.emerging_leakage, 25),
 ]
 
 
