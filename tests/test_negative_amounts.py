@@ -63,7 +63,7 @@ def test_readers_get_all_exceptions(spark, tables, reader, rows):
     assert reader(spark, tables).count() == rows
 
 
-@pytest.mark.parametrize("reader", [briefing.daily_briefing])
+@pytest.mark.parametrize("reader", [proactive.leakage_alerts, briefing.daily_briefing])
 def test_summaries_are_made(spark, tables, reader):
     assert reader(spark, tables).count() > 0
 
