case_lifecycle_fold: read landed events twice a batch, run each fold step once

Symptom: The job read 2.97 million rows for 289 thousand case events.
Evidence: Each write of a micro-batch searched the landed events again for the cases and note keys it touched, and every step of the fold derived the per-case tables of all steps before it again (15 reads of its events in the plan).
Fix: The touched cases, note keys, notes and per-case tables are kept while a micro-batch is handled; a fold step takes only the result of the step before it, and the tables are joined once at the end (10 reads in the plan where nothing is kept).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 946 s, shuffle 2.66 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 2.84 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 213 -> 105 MB; at 6 GB of input CPU 2271 -> 1965 s, shuffle 15.66 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 35.18 -> 16.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 805 -> 495 MB; with hot keys, at 1 GB of input CPU 993 -> 889 s, shuffle 2.38 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 2.80 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 286 -> 252 MB.

@@ -23,6 +23,8 @@ arrival order or on micro-batch boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +63,14 @@ def _first_after(moves: DataFrame, per_case: DataFrame, threshold: str, targets:
     return after.groupBy("case_key").agg(*[F.min(F.when(cond, payload)).alias(out) for out, cond in targets.items()])
 
 
-def _fold_state(ev: DataFrame) -> DataFrame:
-    """Per-case thresholds and acceptance flags of the status chain; ``ev`` has every event once."""
+def _fold_state(ev: DataFrame, materialize: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Per-case thresholds and acceptance flags of the status chain; ``ev`` has every event once.
+
+    ``materialize`` may keep a per-case table that several steps read.
+    """
     et = F.col("event_type")
     assigned = (et == "ASSIGNED") & F.col("assignee").isNotNull()
-    base = ev.groupBy("case_key").agg(
+    base = materialize(ev.groupBy("case_key").agg(
         F.min(F.struct("event_ts", "event_id", "check_type", "reference_id")).alias("first"),
         F.min(F.when(et == "OPENED", _key())).alias("t_new"),
         F.count(F.lit(1)).alias("n_events"),
@@ -74,27 +79,20 @@ def _fold_state(ev: DataFrame) -> DataFrame:
                                         F.col("assignee").alias("assignee")))).alias("last_assigned"),
         F.count_if(et == "NOTE_ADDED").alias("n_notes"),
         F.max(F.when(et == "NOTE_ADDED", _key())).alias("last_note"),
-    )
+    ))
     moves = ev.where((et == "STATUS_CHANGED") & F.col("to_status").isin("Investigating", "WrittenOff", "Recovering", "Recovered")).select("case_key", "event_id", "event_ts", "to_status", "reason",
                                                      "recovered_amount")
     to = F.col("to_status")
-    first_moves = _first_after(moves, base, "t_new", {
+    # A step needs only the moves found by the step before it, so the per-case tables are joined once, at the end.
+    first_moves = materialize(_first_after(moves, base, "t_new", {
         "t_inv": to == "Investigating",
         "t_wo": (to == "WrittenOff") & F.col("reason").isNotNull() & (F.col("reason") != ""),
-    })
-    s2 = base.join(first_moves, "case_key", "left")
-    s2 = s2.withColumn("t_inv_key", F.struct(F.col("t_inv.ts").alias("ts"), F.col("t_inv.id").alias("id")))
-    s2 = s2.withColumn("t_inv_key", F.when(F.col("t_inv").isNotNull(), F.col("t_inv_key")))
-    rec = _first_after(moves.where(to == "Recovering"), s2, "t_inv_key", {"t_rec": F.lit(True)})
-    s3 = s2.join(rec, "case_key", "left")
-    s3 = s3.withColumn(
-        "t_rec_key", F.when(F.col("t_rec").isNotNull(), F.struct(F.col("t_rec.ts").alias("ts"), F.col("t_rec.id").alias("id")))
-    )
-    done = _first_after(moves.where(to == "Recovered"), s3, "t_rec_key", {"t_done": F.lit(True)})
-    s4 = s3.join(done, "case_key", "left")
+    }))
+    rec = materialize(_first_after(moves.where(to == "Recovering"), first_moves.select("case_key", _k("t_inv").alias("t_inv")), "t_inv", {"t_rec": F.lit(True)}))
+    done = _first_after(moves.where(to == "Recovered"), rec.select("case_key", _k("t_rec").alias("t_rec")), "t_rec", {"t_done": F.lit(True)})
+    s4 = base.join(first_moves, "case_key", "left").join(rec, "case_key", "left").join(done, "case_key", "left")
 
-    def k(c: str) -> F.Column:
-        return F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}.ts").alias("ts"), F.col(f"{c}.id").alias("id")))
+    k = _k
 
     def before_wo(c: str) -> F.Column:
         return F.col(c).isNotNull() & (~F.col("wo_ok") | (k(c) < k("t_wo")))
@@ -206,9 +204,7 @@ def case_event_outcomes(ev: DataFrame, state: DataFrame) -> DataFrame:
     ).withColumn("reject_reason", F.when(~F.col("accepted"), reason))
 
 
-def fold_and_outcomes(events: DataFrame, materialize=None) -> tuple[DataFrame, DataFrame]:
+def fold_and_outcomes(events: DataFrame, materialize: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """Case state and per-event outcomes from one evaluation of the fold chain; ``events`` has every event once."""
-    state = _fold_state(events)
-    if materialize is not None:
-        state = materialize(state)
+    state = materialize(_fold_state(events, materialize))
     return fold_from_state(state), case_event_outcomes(events, state)

@@ -39,9 +39,12 @@ def note_outcomes(notes: DataFrame) -> DataFrame:
     )
 
 
-def rejected_notes(notes: DataFrame) -> DataFrame:
-    """NOTE_ADDED events, each given once, whose key was already used with a different body."""
-    winners = note_outcomes(notes).select("case_key", "note_key", F.col("note_body").alias("kept_body"))
+def rejected_notes(notes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """NOTE_ADDED events, each given once, whose key was already used with a different body.
+
+    ``outcomes`` are the ``note_outcomes`` of the same notes.
+    """
+    winners = outcomes.select("case_key", "note_key", F.col("note_body").alias("kept_body"))
     return (
         notes.join(winners, notes.case_key.eqNullSafe(winners.case_key) & notes.note_key.eqNullSafe(winners.note_key))
         .where(~notes.note_body.eqNullSafe(F.col("kept_body")))

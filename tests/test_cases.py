@@ -97,3 +97,9 @@ def test_fold_matches_sequential_fold_in_any_arrival_order(spark):
             assert (g[2] is None) == (exp[2] is None) and (g[3] is None) == (exp[3] is None)
             if exp[3] is not None:
                 assert pd.Timestamp(g[3]) == exp[3]
+
+
+def test_steps_of_the_fold_do_not_repeat_each_other(spark):
+    folded = fold.fold_case_events(spark.createDataFrame([], SCHEMAS["case_events"]).repartition(2))
+    plan = folded._jdf.queryExecution().analyzed().toString()
+    assert plan.count("LogicalRDD") <= 10
