open_exception_kpis: fold the cases once for all figures

Symptom: The query shuffled 373 MB for 0.11 GB of input.
Evidence: Closed references and recovered cases were two uses of the case fold, and its whole chain of joins ran for each: 90 exchanges in the plan, most of them over case events.
Fix: Exceptions and closed cases are summed per check type and reference and joined once; every figure comes from that join, so the fold is needed once. No table is broadcast for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 685 s, shuffle 4.76 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.80 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 348 -> 382 MB; at 6 GB of input CPU 3211 -> 2155 s, shuffle 29.15 -> 17.05 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.82 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 445 -> 671 MB; with hot keys, at 1 GB of input CPU 953 -> 673 s, shuffle 4.05 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.80 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 348 -> 382 MB.

@@ -75,25 +75,21 @@ def open_exception_kpis(spark: SparkSession, source_dir: str, as_of: str = DEFAU
     """Exceptions and dollars still open beside register totals and recovered cases (one row)."""
     register = register_rows(spark, source_dir, as_of)
     fold = case_lifecycle_fold(spark, source_dir)
-    closed_pairs = (
-        fold.where(F.col("status").isin(*CLOSED_STATUSES))
-        .select("check_type", "reference_id")
-        .distinct()
-        .withColumn("is_closed", F.lit(True))
+    pair = ["check_type", "reference_id"]
+    exceptions = register.groupBy(*pair).agg(F.count(F.lit(1)).alias("exceptions"), F.sum("amount_at_risk").alias("at_risk"))
+    recovered = F.col("status") == "Recovered"
+    closed = fold.where(F.col("status").isin(*CLOSED_STATUSES)).groupBy(*pair).agg(
+        F.count_if(recovered).alias("recovered"), F.sum(F.when(recovered, F.col("recovered_amount"))).alias("amount"))
+    # All figures come from one join, so the cases are folded once.  Closed cases without an exception count as recovered, too.
+    is_open = F.col("recovered").isNull()
+    return exceptions.join(closed, pair, "full").agg(
+        F.coalesce(F.sum("exceptions"), F.lit(0)).cast("bigint").alias("total_exceptions"),
+        F.coalesce(F.sum("at_risk"), F.lit(0.0)).alias("total_at_risk"),
+        F.coalesce(F.sum(F.when(is_open, F.col("exceptions"))), F.lit(0)).cast("bigint").alias("open_exceptions"),
+        F.coalesce(F.sum(F.when(is_open, F.col("at_risk"))), F.lit(0.0)).alias("open_at_risk"),
+        F.coalesce(F.sum("recovered"), F.lit(0)).cast("bigint").alias("recovered_cases"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("recovered_amount"),
     )
-    flagged = register.join(closed_pairs, ["check_type", "reference_id"], "left")
-    reg = flagged.agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_exceptions"),
-        F.coalesce(F.sum("amount_at_risk"), F.lit(0.0)).alias("total_at_risk"),
-        F.count_if(F.col("is_closed").isNull()).cast("bigint").alias("open_exceptions"),
-        F.coalesce(F.sum(F.when(F.col("is_closed").isNull(), F.col("amount_at_risk"))), F.lit(0.0)).alias("open_at_risk"),
-    )
-    rec = fold.where(F.col("status") == "Recovered").agg(
-        F.count(F.lit(1)).cast("bigint").alias("recovered_cases"),
-        F.coalesce(F.sum("recovered_amount"), F.lit(0.0)).alias("recovered_amount"),
-    )
-    # Both sides are single-row aggregates; joining them on a constant keeps it a 1x1 join.
-    return reg.withColumn("_one", F.lit(1)).join(rec.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
 def worked_case_list(spark: SparkSession, source_dir: str, assignee: str | None = None, row_limit: int = 200) -> DataFrame:

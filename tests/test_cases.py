@@ -103,3 +103,21 @@ def test_steps_of_the_fold_do_not_repeat_each_other(spark):
     folded = fold.fold_case_events(spark.createDataFrame([], SCHEMAS["case_events"]).repartition(2))
     plan = folded._jdf.queryExecution().analyzed().toString()
     assert plan.count("LogicalRDD") <= 10
+
+
+def test_open_exception_kpis_fold_the_cases_once(spark):
+    plan = queries.open_exception_kpis(spark, data_dir("sf0.001"))._jdf.queryExecution().analyzed().toString()
+    once = fold.case_lifecycle_fold(spark, data_dir("sf0.001"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Relation [event_id#") == once.count("Relation [event_id#") > 0
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_open_exception_kpis_with_odd_references(spark, monkeypatch, empty):
+    # Made-up exceptions and cases: a reference comes twice, some are missing, and a closed case has no exception.
+    exceptions = [("t", "a", 10.0), ("t", "a", 5.0), ("t", "b", None), ("t", None, 3.0)]
+    cases = [("t", "a", "Recovered", 7.0), ("t", "a", "Recovered", 1.0), ("t", None, "Recovered", 2.0), ("t", "c", "WrittenOff", None), ("t", "b", "New", None)]
+    register = spark.createDataFrame([] if empty else exceptions, "check_type string, reference_id string, amount_at_risk double")
+    folded = spark.createDataFrame([] if empty else cases, "check_type string, reference_id string, status string, recovered_amount double")
+    monkeypatch.setattr(queries, "register_rows", lambda *_: register)
+    monkeypatch.setattr(queries, "case_lifecycle_fold", lambda *_: folded)
+    assert [tuple(r) for r in queries.open_exception_kpis(spark, "").collect()] == [(0, 0.0, 0, 0.0, 0, 0.0) if empty else (4, 18.0, 2, 3.0, 3, 10.0)]
